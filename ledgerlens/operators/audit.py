@@ -212,3 +212,27 @@ def quarantine_flags(ledger: Ledger, policy: Policy = DEFAULT_POLICY) -> DataFra
     return (joined.withColumn("reasons", reasons)
             .withColumn("valid", F.size("reasons") == 0)
             .drop("has_client", "has_project", "project_client", "dup_number"))
+
+
+# Reference SQL (DuckDB) for the audits, over the ledger tables registered as views.
+CLIENT_MISMATCHES_SQL = """
+SELECT DISTINCT i.invoice_id, i.client_id AS invoice_client_id, i.project_id, p.client_id AS project_client_id
+FROM invoices i JOIN projects p USING (project_id) WHERE i.client_id <> p.client_id
+"""
+
+ORPHAN_ROWS_SQL = """
+SELECT DISTINCT 'projects_client' AS rule, project_id AS row_key, client_id AS missing_id FROM projects
+WHERE client_id IS NOT NULL AND client_id NOT IN (SELECT client_id FROM client_accounts WHERE client_id IS NOT NULL)
+UNION
+SELECT 'invoices_client', invoice_id, client_id FROM invoices
+WHERE client_id IS NOT NULL AND client_id NOT IN (SELECT client_id FROM client_accounts WHERE client_id IS NOT NULL)
+UNION
+SELECT 'invoices_project', invoice_id, project_id FROM invoices
+WHERE project_id IS NOT NULL AND project_id NOT IN (SELECT project_id FROM projects WHERE project_id IS NOT NULL)
+UNION
+SELECT 'work_project', work_id, project_id FROM unbilled_work
+WHERE project_id IS NOT NULL AND project_id NOT IN (SELECT project_id FROM projects WHERE project_id IS NOT NULL)
+UNION
+SELECT 'work_invoice', work_id, invoice_id FROM unbilled_work
+WHERE invoice_id IS NOT NULL AND invoice_id NOT IN (SELECT invoice_id FROM invoices WHERE invoice_id IS NOT NULL)
+"""

@@ -131,3 +131,47 @@ def project_list(ledger: Ledger) -> DataFrame:
                                    "start_date", "end_date", "budget",
                                    F.col("status").alias("project_status"))
             .orderBy("project_name", "project_id"))
+
+
+# Reference SQL (DuckDB dialect) for the invoice fact table, with the ledger
+# tables registered as views under their own names. Other reference queries
+# start from this common table expression, named ``f``.
+INVOICE_FACTS_CTE = r"""
+WITH inv AS (
+    SELECT DISTINCT invoice_id, invoice_number, client_id, project_id, invoice_amount, invoice_date,
+           due_date, paid_date, paid_amount, status
+    FROM invoices
+), f AS (
+    SELECT i.*, c.client_name, c.payment_terms, c.credit_limit, p.project_name, p.sector, p.region,
+           lower(regexp_replace(i.status, '^\s+|\s+$', '', 'g')) AS st,
+           CAST(DATE '2026-01-01' - i.due_date AS INTEGER) AS days_overdue,
+           CAST(i.paid_date - i.invoice_date AS INTEGER) AS days_to_collect,
+           CAST(i.paid_date - i.invoice_date AS INTEGER) - c.payment_terms AS payment_variance,
+           lower(regexp_replace(i.status, '^\s+|\s+$', '', 'g')) IN ('pending', 'overdue', 'outstanding') AS is_open
+    FROM inv i JOIN client_accounts c USING (client_id) JOIN projects p USING (project_id)
+)
+"""
+
+# Project roll-up of work entries (copies once, billed included), positive value only, as ``wr``.
+WIP_ROLLUP_CTE = r"""
+WITH w AS (SELECT DISTINCT work_id, project_id, estimated_value, log_date FROM unbilled_work),
+agg AS (
+    SELECT project_id, SUM(estimated_value) AS unbilled_value, COUNT(*) AS unbilled_items,
+           MIN(log_date) AS oldest_entry, MAX(log_date) AS newest_entry
+    FROM w GROUP BY project_id
+), wr AS (
+    SELECT a.*, p.project_name, p.sector, CAST(DATE '2026-01-01' - a.oldest_entry AS INTEGER) AS days_since_oldest
+    FROM agg a JOIN projects p USING (project_id) WHERE a.unbilled_value > 0
+)
+"""
+
+WIP_ROLLUP_SQL = WIP_ROLLUP_CTE + """
+SELECT project_id, project_name, sector, unbilled_value, unbilled_items, oldest_entry, newest_entry FROM wr
+"""
+
+WORK_FACTS_SQL = r"""
+WITH w AS (SELECT DISTINCT * FROM unbilled_work)
+SELECT w.work_id, w.project_id, p.project_name, p.sector, p.region, w.estimated_value, w.log_date, w.description,
+       CAST(DATE '2026-01-01' - w.log_date AS INTEGER) AS days_since_logged
+FROM w JOIN projects p USING (project_id)
+"""

@@ -81,3 +81,43 @@ def top_wip_projects(ledger: Ledger, n: int = 10) -> DataFrame:
     # n rows at most: the ranking window is tiny.
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
                       "project_name", "sector", "unbilled_value")
+
+
+# Reference SQL (DuckDB) for the summaries, over the ledger tables registered as views.
+TABLE_COUNTS_SQL = """
+SELECT 'Clients' AS table_name, COUNT(*) AS record_count FROM client_accounts
+UNION ALL SELECT 'Projects', COUNT(*) FROM projects
+UNION ALL SELECT 'Invoices', COUNT(*) FROM invoices
+UNION ALL SELECT 'UnbilledWork', COUNT(*) FROM unbilled_work
+"""
+
+LEDGER_STATS_SQL = r"""
+WITH inv AS (SELECT DISTINCT * FROM invoices)
+SELECT (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM client_accounts)) AS total_clients,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM projects)) AS total_projects,
+       (SELECT COUNT(*) FROM inv) AS total_invoices,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM unbilled_work)) AS total_work_entries,
+       (SELECT COALESCE(SUM(invoice_amount), 0) FROM inv
+        WHERE lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) <> 'paid')::DECIMAL(28,2) AS unpaid_amount,
+       (SELECT COALESCE(SUM(invoice_amount), 0) FROM inv
+        WHERE lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) = 'overdue')::DECIMAL(28,2) AS overdue_amount
+"""
+
+AGING_FIVE_BAND_SQL = r"""
+WITH inv AS (SELECT DISTINCT invoice_id, invoice_amount, due_date, status FROM invoices),
+d AS (SELECT invoice_amount, CAST(DATE '2026-01-01' - due_date AS INTEGER) AS d FROM inv
+      WHERE lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) IN ('pending', 'overdue', 'partial'))
+SELECT CASE WHEN d <= 0 THEN 'Not Yet Due' WHEN d <= 30 THEN 'Current (0-30)' WHEN d <= 60 THEN '31-60 Days'
+            WHEN d <= 90 THEN '61-90 Days' ELSE '90+ Days (Toxic)' END AS aging_bucket,
+       COUNT(*) AS invoice_count, SUM(invoice_amount)::DECIMAL(28,2) AS total_amount
+FROM d GROUP BY 1
+"""
+
+TOP_WIP_PROJECTS_SQL = """
+WITH w AS (SELECT DISTINCT work_id, project_id, estimated_value, is_billed FROM unbilled_work),
+g AS (SELECT p.project_name, p.sector, SUM(w.estimated_value)::DECIMAL(28,2) AS unbilled_value
+      FROM w JOIN projects p USING (project_id) WHERE w.is_billed = false GROUP BY p.project_name, p.sector)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY unbilled_value DESC NULLS LAST, project_name, sector) AS INTEGER) AS rank,
+       project_name, sector, unbilled_value
+FROM g ORDER BY unbilled_value DESC NULLS LAST, project_name, sector LIMIT 10
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import band, clip, month_label, quarter_label, sum_money
 from ledgerlens.functions.quantiles import approx_quantile, exact_quantile
+from ledgerlens.operators.facts import INVOICE_FACTS_CTE
 from ledgerlens.policy import DEFAULT_POLICY, Policy
 
 
@@ -213,3 +214,66 @@ def recommendations(direction: DataFrame, at_risk: DataFrame, cohorts: DataFrame
     return (direction.crossJoin(n_high).crossJoin(problem)
             .select(F.posexplode(msgs).alias("pos", "message"))
             .select((F.col("pos") + 1).cast("int").alias("position"), "message"))
+
+
+# Reference SQL (DuckDB) for trend and cohort queries, over the invoice fact table ``f``.
+MOVING_AVERAGE_MONTHLY_SQL = INVOICE_FACTS_CTE + """
+, m AS (SELECT strftime(invoice_date, '%Y-%m') AS period, SUM(invoice_amount)::DECIMAL(28,2) AS total_amount,
+               COUNT(*) AS invoice_count FROM f GROUP BY 1),
+a AS (SELECT *, AVG(total_amount::DOUBLE) OVER (ORDER BY period ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg
+      FROM m)
+SELECT period, total_amount, invoice_count, moving_avg,
+       CASE WHEN LAG(moving_avg) OVER (ORDER BY period) IS NULL THEN 'Flat'
+            WHEN moving_avg > LAG(moving_avg) OVER (ORDER BY period) THEN 'Up'
+            WHEN moving_avg < LAG(moving_avg) OVER (ORDER BY period) THEN 'Down' ELSE 'Flat' END AS trend
+FROM a
+"""
+
+FORECAST_MONTHLY_SQL = INVOICE_FACTS_CTE + """
+, m AS (SELECT strftime(invoice_date, '%Y-%m') AS period, SUM(invoice_amount)::DOUBLE AS y FROM f GROUP BY 1),
+s AS (SELECT period, y, CAST(ROW_NUMBER() OVER (ORDER BY period) - 1 AS INTEGER) AS x FROM m),
+fit AS (SELECT COUNT(*) AS n, REGR_SLOPE(y, x) AS slope, REGR_INTERCEPT(y, x) AS icpt, STDDEV_POP(y) AS sd,
+               CASE WHEN COUNT(*) >= 3 AND VAR_POP(y) > 0 THEN REGR_R2(y, x) END AS r2 FROM s),
+k AS (SELECT UNNEST(range(1, 7)) AS k)
+SELECT period, x AS position, y AS value, y AS lower_bound, y AS upper_bound, 'Historical' AS type, r2 AS r_squared
+FROM s CROSS JOIN fit
+UNION ALL
+SELECT 'M+' || k, CAST(n - 1 + k AS INTEGER), GREATEST(icpt + slope * (n - 1 + k), 0),
+       GREATEST(icpt + slope * (n - 1 + k) - sd * (1 + 0.05 * (k - 1)) * 0.95, 0),
+       GREATEST(icpt + slope * (n - 1 + k) + sd * (1 + 0.05 * (k - 1)) * 0.95, 0), 'Forecast', r2
+FROM fit CROSS JOIN k WHERE n >= 3
+"""
+
+CLIENT_COHORTS_SQL = INVOICE_FACTS_CTE + """
+, c AS (SELECT client_name, SUM(invoice_amount)::DECIMAL(28,2) AS total_value, AVG(invoice_amount::DOUBLE) AS avg_amount,
+               COUNT(*) AS invoice_count, COALESCE(AVG(payment_variance)::DOUBLE, 0.0) AS avg_variance,
+               AVG(days_overdue)::DOUBLE AS avg_days_overdue
+        FROM f WHERE client_name IS NOT NULL GROUP BY client_name),
+md AS (SELECT quantile_cont(total_value::DOUBLE, 0.5) AS m FROM c)
+SELECT client_name, total_value, avg_amount, invoice_count, avg_variance, avg_days_overdue,
+       CASE WHEN total_value::DOUBLE >= m THEN 'High Value' ELSE 'Low Value' END || ' - ' ||
+       CASE WHEN avg_variance <= 0 THEN 'Early Payer' WHEN avg_variance <= 10 THEN 'On-Time Payer'
+            WHEN avg_variance <= 30 THEN 'Slow Payer' ELSE 'Problem Payer' END AS cohort
+FROM c CROSS JOIN md
+"""
+
+AT_RISK_CLIENTS_SQL = INVOICE_FACTS_CTE + """
+, l AS (SELECT MAX(invoice_date) - INTERVAL 90 DAY AS since FROM f),
+g AS (SELECT client_name,
+             COUNT(*) FILTER (WHERE invoice_date >= since) AS n_recent,
+             COALESCE(AVG(payment_variance) FILTER (WHERE invoice_date >= since), 0)::DOUBLE AS r,
+             COALESCE(STDDEV_SAMP(payment_variance) FILTER (WHERE invoice_date >= since), 0)::DOUBLE AS sd,
+             COALESCE(AVG(days_overdue) FILTER (WHERE invoice_date >= since), 0)::DOUBLE AS o,
+             COALESCE(SUM(invoice_amount) FILTER (WHERE invoice_date >= since), 0)::DECIMAL(28,2) AS recent_value,
+             COALESCE(AVG(payment_variance), 0)::DOUBLE AS h
+      FROM f CROSS JOIN l WHERE client_name IS NOT NULL GROUP BY client_name),
+p AS (SELECT *, r - h AS t,
+             LEAST(GREATEST(LEAST(GREATEST(r, 0), 100) / 100 * 0.4 + LEAST(GREATEST(r - h, 0), 50) / 50 * 0.3
+                            + LEAST(GREATEST(o, 0), 90) / 90 * 0.3, 0), 1) AS probability
+      FROM g WHERE n_recent > 0)
+SELECT client_name, r AS recent_variance, sd AS recent_std, o AS recent_days_overdue, recent_value,
+       h AS historical_variance, t AS trend, probability, (r > 30 OR t > 15) AS at_risk,
+       CASE WHEN probability = 0 THEN NULL WHEN probability <= 0.25 THEN 'Low' WHEN probability <= 0.5 THEN 'Medium'
+            WHEN probability <= 0.75 THEN 'High' ELSE 'Critical' END AS risk_level
+FROM p
+"""

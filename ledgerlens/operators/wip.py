@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import round_even, safe_ratio, sum_money, zero_money
 from ledgerlens.functions.quantiles import approx_quantile, exact_quantile
+from ledgerlens.operators.facts import INVOICE_FACTS_CTE, WIP_ROLLUP_CTE
 from ledgerlens.policy import DEFAULT_POLICY, Policy
 
 
@@ -187,3 +188,46 @@ def wip_action_items(rollup: DataFrame, facts: DataFrame | None, policy: Policy
     return (rows.withColumn("item_no", F.row_number().over(Window.orderBy("k")))
             .select("item_no", "priority", "category", "action",
                     F.col("value_at_risk").cast("decimal(28,2)").alias("value_at_risk"), "projects"))
+
+
+# Reference SQL (DuckDB) for the work queries, over the ledger tables registered
+# as views; ``wr`` is the project roll-up and ``f`` the invoice fact table.
+_BOTH = WIP_ROLLUP_CTE + ", " + INVOICE_FACTS_CTE.strip()[len("WITH "):]
+
+LEAKAGE_COEFFICIENT_SQL = _BOTH + """
+, t AS (SELECT (SELECT COALESCE(SUM(unbilled_value), 0) FROM wr)::DOUBLE AS u,
+               (SELECT COALESCE(SUM(invoice_amount), 0) FROM f)::DOUBLE AS i)
+SELECT CASE WHEN u + i = 0 THEN 0.0 ELSE round_even(u / (u + i) * 10000, 0) / 10000 END AS leakage_coefficient FROM t
+"""
+
+LEAKAGE_BY_PROJECT_SQL = _BOTH + """
+, un AS (SELECT project_name, SUM(unbilled_value) AS unbilled_value FROM wr WHERE project_name IS NOT NULL GROUP BY 1),
+iv AS (SELECT project_name, SUM(invoice_amount) AS invoiced_value FROM f GROUP BY 1)
+SELECT un.project_name, un.unbilled_value::DECIMAL(28,2) AS unbilled_value,
+       COALESCE(iv.invoiced_value, 0)::DECIMAL(28,2) AS invoiced_value,
+       (un.unbilled_value + COALESCE(iv.invoiced_value, 0))::DECIMAL(28,2) AS total_value,
+       CASE WHEN un.unbilled_value + COALESCE(iv.invoiced_value, 0) > 0
+            THEN un.unbilled_value::DOUBLE / (un.unbilled_value + COALESCE(iv.invoiced_value, 0))::DOUBLE ELSE 0.0 END
+           AS leakage_coefficient
+FROM un LEFT JOIN iv USING (project_name)
+"""
+
+STALE_WIP_PROJECTS_SQL = WIP_ROLLUP_CTE + """
+SELECT project_id, project_name, sector, unbilled_value, oldest_entry, days_since_oldest FROM wr WHERE days_since_oldest > 60
+"""
+
+WIP_BY_PROJECT_SQL = WIP_ROLLUP_CTE + """
+, n AS (SELECT project_name, SUM(unbilled_value) AS unbilled_value FROM wr WHERE project_name IS NOT NULL GROUP BY 1),
+q AS (SELECT quantile_cont(unbilled_value::DOUBLE, 0.75) AS q, SUM(unbilled_value)::DOUBLE AS total FROM n)
+SELECT project_name, unbilled_value::DECIMAL(28,2) AS unbilled_value,
+       round_even(unbilled_value::DOUBLE / total * 100 * 100, 0) / 100 AS percentage,
+       unbilled_value::DOUBLE > q AS risk_flag
+FROM n CROSS JOIN q
+"""
+
+WIP_BY_SECTOR_SQL = WIP_ROLLUP_CTE + """
+, t AS (SELECT SUM(unbilled_value)::DOUBLE AS total FROM wr)
+SELECT sector, SUM(unbilled_value)::DECIMAL(28,2) AS unbilled_value, COUNT(DISTINCT project_name) AS project_count,
+       round_even(SUM(unbilled_value)::DOUBLE / ANY_VALUE(total) * 100 * 100, 0) / 100 AS percentage
+FROM wr CROSS JOIN t GROUP BY sector
+"""
