@@ -30,10 +30,15 @@ def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10_000) ->
         F.min("v").alias("vmin"),
         F.max("v").alias("vmax"),
         F.percentile_approx("v", F.array(F.lit(q_lo), F.lit(q_hi)), accuracy).alias("br"),
-    ).select(
+    )
+    # With fewer than ``accuracy`` values the margin may be narrower than the
+    # rounding of ranks to whole rows; there the bracket is the full range,
+    # which then holds fewer than ``accuracy`` distinct values anyway.
+    small = F.col("n") < accuracy
+    stats = stats.select(
         "n",
-        (F.col("vmin") if q_lo == 0.0 else F.col("br")[0]).alias("lo"),
-        (F.col("vmax") if q_hi == 1.0 else F.col("br")[1]).alias("hi"),
+        F.when(small, F.col("vmin")).otherwise(F.col("vmin") if q_lo == 0.0 else F.col("br")[0]).alias("lo"),
+        F.when(small, F.col("vmax")).otherwise(F.col("vmax") if q_hi == 1.0 else F.col("br")[1]).alias("hi"),
         (F.lit(q) * (F.col("n") - 1)).alias("h"),
     ).withColumn("k", F.floor("h")).withColumn("frac", F.col("h") - F.col("k"))
 
