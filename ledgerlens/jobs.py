@@ -143,6 +143,14 @@ def wip_rollup(spark: SparkSession, d: str) -> DataFrame:
                                     "oldest_entry", "newest_entry")
 
 
+def client_list(spark: SparkSession, d: str) -> DataFrame:
+    return facts.client_list(_ledger(spark, d))
+
+
+def project_list(spark: SparkSession, d: str) -> DataFrame:
+    return facts.project_list(_ledger(spark, d))
+
+
 def ledger_stats(spark: SparkSession, d: str) -> DataFrame:
     return summaries.ledger_stats(_ledger(spark, d))
 
