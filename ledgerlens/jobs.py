@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,8 +77,7 @@ def quality_profile(spark: SparkSession, d: str) -> DataFrame:
 def mark_overdue(spark: SparkSession, d: str) -> DataFrame:
     """Write the new invoice snapshot (changed rows stamped with the run time) and report each invoice."""
     inv = copies_once(_ledger(spark, d).invoices, "invoices")
-    snapshot = audit.mark_overdue(inv, AS_OF, run_ts=datetime.now())
-    sinks.write_counted(snapshot.drop("old_status", "changed"), fresh_dir(spark, "invoices_overdue_marked"))
+    audit.write_overdue_snapshot(inv, fresh_dir(spark, "invoices_overdue_marked"), AS_OF, datetime.now())
     return audit.mark_overdue(inv, AS_OF).select("invoice_id", "old_status", F.col("status").alias("new_status"),
                                                  "changed")
 
@@ -95,12 +95,23 @@ def remove_invoices(spark: SparkSession, d: str) -> DataFrame:
 
 
 def quarantine_invalid_invoices(spark: SparkSession, d: str) -> DataFrame:
-    """Write valid invoices and the quarantine (with reasons) to separate tables."""
-    flagged = audit.quarantine_flags(_ledger(spark, d), P)
+    """Write valid invoices and the quarantine (with reasons) to separate tables; return both as read back.
+
+    The flagged invoices are computed once and kept (memory, then disk) for
+    the two writes; the returned rows come from the written tables.
+    """
+    flagged = audit.quarantine_flags(_ledger(spark, d), P).persist(StorageLevel.MEMORY_AND_DISK)
     out = fresh_dir(spark, "quarantine")
-    sinks.write_counted(flagged.filter("valid").drop("valid", "reasons"), os.path.join(out, "valid"))
-    sinks.write_counted(flagged.filter(~F.col("valid")).drop("valid"), os.path.join(out, "quarantine"))
-    return flagged.select("invoice_id", "valid", "reasons")
+    valid_path, bad_path = os.path.join(out, "valid"), os.path.join(out, "quarantine")
+    try:
+        sinks.write_counted(flagged.filter("valid").drop("valid", "reasons"), valid_path)
+        sinks.write_counted(flagged.filter(~F.col("valid")).drop("valid"), bad_path)
+    finally:
+        flagged.unpersist()
+    good = spark.read.parquet(valid_path).select(
+        "invoice_id", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("reasons"))
+    bad = spark.read.parquet(bad_path).select("invoice_id", F.lit(False).alias("valid"), "reasons")
+    return good.unionByName(bad)
 
 
 def clean_invoices(spark: SparkSession, d: str) -> DataFrame:

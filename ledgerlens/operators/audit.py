@@ -164,6 +164,20 @@ def mark_overdue(invoices: DataFrame, as_of: date = EXTRACT_DATE, run_ts=None) -
     return out
 
 
+def write_overdue_snapshot(invoices: DataFrame, path: str, as_of: date = EXTRACT_DATE, run_ts=None) -> int:
+    """Write the overdue-marked invoice snapshot to a new folder; returns the number of rows changed.
+
+    The count is an observed metric of the write itself, so no second pass is needed.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation()
+    marked = mark_overdue(invoices, as_of, run_ts)
+    (marked.observe(obs, F.count_if(F.col("changed")).alias("changed_rows"))
+     .drop("old_status", "changed").write.mode("errorifexists").parquet(path))
+    return int(obs.get["changed_rows"])
+
+
 def cancelled_invoice_ids(invoices: DataFrame) -> DataFrame:
     """Ids of invoices whose status, trimmed and ignoring case, is Cancelled."""
     return invoices.filter(status_is(F.col("status"), "Cancelled")).select("invoice_id").distinct()
