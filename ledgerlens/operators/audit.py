@@ -250,3 +250,27 @@ UNION
 SELECT 'work_invoice', work_id, invoice_id FROM unbilled_work
 WHERE invoice_id IS NOT NULL AND invoice_id NOT IN (SELECT invoice_id FROM invoices WHERE invoice_id IS NOT NULL)
 """
+
+DUPLICATE_KEYS_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name, '{k}' AS key_column, CAST(k AS VARCHAR) AS key_value, occurrences, distinct_rows
+FROM (SELECT {k} AS k, COUNT(*) AS occurrences FROM {t} WHERE {k} IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1) o
+JOIN (SELECT {k} AS k, COUNT(*) AS distinct_rows FROM (SELECT DISTINCT * FROM {t}) GROUP BY 1) d USING (k)
+""" for t, k in UNIQUE_KEYS)
+
+MARK_OVERDUE_SQL = r"""
+WITH inv AS (SELECT DISTINCT * FROM invoices),
+m AS (SELECT invoice_id, status AS old_status,
+             COALESCE(lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) = 'pending' AND due_date < DATE '2026-01-01'
+                      AND paid_date IS NULL, false) AS changed
+      FROM inv)
+SELECT invoice_id, old_status, CASE WHEN changed THEN 'Overdue' ELSE old_status END AS new_status, changed FROM m
+"""
+
+REMOVE_INVOICES_SQL = r"""
+WITH removed AS (SELECT DISTINCT invoice_id FROM invoices
+                 WHERE lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) = 'cancelled'),
+w AS (SELECT DISTINCT * FROM unbilled_work)
+SELECT work_id, CASE WHEN invoice_id IN (SELECT invoice_id FROM removed) THEN NULL ELSE invoice_id END AS invoice_id,
+       is_billed
+FROM w
+"""

@@ -175,3 +175,13 @@ SELECT w.work_id, w.project_id, p.project_name, p.sector, p.region, w.estimated_
        CAST(DATE '2026-01-01' - w.log_date AS INTEGER) AS days_since_logged
 FROM w JOIN projects p USING (project_id)
 """
+
+WIP_SUMMARY_VIEW_SQL = """
+WITH w AS (SELECT DISTINCT work_id, project_id, estimated_value, log_date, is_billed FROM unbilled_work),
+agg AS (SELECT project_id, SUM(estimated_value) AS unbilled_value, COUNT(*) AS unbilled_items,
+               MIN(log_date) AS oldest_entry, MAX(log_date) AS newest_entry
+        FROM w WHERE is_billed = false GROUP BY project_id)
+SELECT a.project_id, p.project_name, p.sector, p.region, c.client_name, a.unbilled_value::DECIMAL(28,2) AS unbilled_value,
+       a.unbilled_items, a.oldest_entry, a.newest_entry, CAST(DATE '2026-01-01' - a.oldest_entry AS INTEGER) AS days_since_oldest
+FROM agg a JOIN projects p USING (project_id) JOIN client_accounts c ON c.client_id = p.client_id
+"""

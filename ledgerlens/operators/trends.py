@@ -277,3 +277,18 @@ SELECT client_name, r AS recent_variance, sd AS recent_std, o AS recent_days_ove
             WHEN probability <= 0.75 THEN 'High' ELSE 'Critical' END AS risk_level
 FROM p
 """
+
+COHORT_SUMMARY_SQL = "WITH cc AS (" + CLIENT_COHORTS_SQL + """)
+SELECT cohort, COUNT(*) AS client_count, SUM(total_value)::DECIMAL(28,2) AS total_value, AVG(avg_variance) AS avg_variance
+FROM cc GROUP BY cohort
+"""
+
+MOVING_AVERAGE_QUARTERLY_SQL = MOVING_AVERAGE_MONTHLY_SQL.replace(
+    "strftime(invoice_date, '%Y-%m')", "CAST(year(invoice_date) AS VARCHAR) || 'Q' || CAST(quarter(invoice_date) AS VARCHAR)")
+
+FORECAST_QUARTERLY_SQL = (FORECAST_MONTHLY_SQL
+                          .replace("strftime(invoice_date, '%Y-%m')",
+                                   "CAST(year(invoice_date) AS VARCHAR) || 'Q' || CAST(quarter(invoice_date) AS VARCHAR)")
+                          .replace("range(1, 7)", "range(1, 5)")
+                          .replace("'M+' || k", "'Q' || k || ' Ahead'")
+                          .replace("0.05 * (k - 1)", "0.1 * (k - 1)"))

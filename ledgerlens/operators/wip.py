@@ -231,3 +231,18 @@ SELECT sector, SUM(unbilled_value)::DECIMAL(28,2) AS unbilled_value, COUNT(DISTI
        round_even(SUM(unbilled_value)::DOUBLE / ANY_VALUE(total) * 100 * 100, 0) / 100 AS percentage
 FROM wr CROSS JOIN t GROUP BY sector
 """
+
+WIP_BY_REGION_SQL = r"""
+WITH w AS (SELECT DISTINCT work_id, project_id, estimated_value, log_date, is_billed FROM unbilled_work)
+SELECT upper(regexp_replace(p.region, '^\s+|\s+$', '', 'g')) AS region, SUM(w.estimated_value)::DECIMAL(28,2) AS unbilled_value,
+       COUNT(*) AS entry_count, COUNT(DISTINCT w.project_id) AS project_count,
+       COALESCE(SUM(w.estimated_value) FILTER (WHERE DATE '2026-01-01' - w.log_date > 60), 0)::DECIMAL(28,2) AS stale_value
+FROM w JOIN projects p USING (project_id) WHERE w.is_billed = false GROUP BY 1
+"""
+
+STALE_WIP_ENTRIES_SQL = """
+WITH w AS (SELECT DISTINCT work_id, project_id, estimated_value, log_date FROM unbilled_work)
+SELECT w.work_id, w.project_id, p.project_name, w.estimated_value, w.log_date,
+       CAST(DATE '2026-01-01' - w.log_date AS INTEGER) AS days_since_logged
+FROM w JOIN projects p USING (project_id) WHERE DATE '2026-01-01' - w.log_date > 60
+"""

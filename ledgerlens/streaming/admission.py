@@ -105,3 +105,45 @@ def merge_changes(invoices: DataFrame, changes: DataFrame, projects: DataFrame,
     base = invoices.dropDuplicates(["invoice_id"]).select(*MERGED_COLUMNS)
     untouched = base.join(winners.select("invoice_id"), "invoice_id", "left_anti")
     return untouched.unionByName(winners.select(*MERGED_COLUMNS))
+
+
+# Reference SQL (DuckDB) for the admission of the change feed, reading the feed
+# as a table (``invoice_changes``) with the ledger tables registered as views.
+_ACCEPTED_CHANGES_CTE = r"""
+WITH ch AS (SELECT DISTINCT * FROM invoice_changes),
+v AS (SELECT ch.batch_id, COUNT(*) AS batch_rows,
+             COUNT(*) FILTER (WHERE p.client_id IS NOT NULL AND p.client_id <> ch.client_id) AS mismatched_rows
+      FROM ch LEFT JOIN projects p USING (project_id) GROUP BY ch.batch_id),
+win AS (SELECT invoice_id, arg_max(ch, (batch_id, change_id)) AS w FROM ch
+        WHERE batch_id IN (SELECT batch_id FROM v WHERE mismatched_rows = 0) GROUP BY invoice_id),
+inc AS (SELECT invoice_id, w.invoice_number, w.client_id, w.project_id, w.invoice_amount, w.invoice_date, w.due_date,
+               w.paid_date, w.paid_amount,
+               CASE WHEN lower(regexp_replace(w.status, '^\s+|\s+$', '', 'g')) = 'pending' AND w.due_date < DATE '2026-01-01'
+                         AND w.paid_date IS NULL THEN 'Overdue' ELSE w.status END AS status
+        FROM win),
+base AS (SELECT DISTINCT invoice_id, invoice_number, client_id, project_id, invoice_amount, invoice_date, due_date,
+                paid_date, paid_amount, status FROM invoices),
+merged AS (SELECT * FROM base WHERE invoice_id NOT IN (SELECT invoice_id FROM inc) UNION ALL SELECT * FROM inc)
+"""
+
+REJECTED_INVOICE_BATCHES_SQL = _ACCEPTED_CHANGES_CTE + """
+SELECT batch_id, batch_rows, mismatched_rows FROM v WHERE mismatched_rows > 0
+"""
+
+ADMIT_INVOICE_BATCHES_SQL = _ACCEPTED_CHANGES_CTE + """
+SELECT * FROM merged
+"""
+
+AGING_AFTER_CHANGES_SQL = _ACCEPTED_CHANGES_CTE + r"""
+, f AS (SELECT m.invoice_amount, CAST(DATE '2026-01-01' - m.due_date AS INTEGER) AS d
+        FROM merged m JOIN client_accounts c USING (client_id) JOIN projects p USING (project_id)
+        WHERE lower(regexp_replace(m.status, '^\s+|\s+$', '', 'g')) IN ('pending', 'overdue', 'outstanding')),
+b AS (SELECT CASE WHEN d <= 30 THEN 'Current (0-30)' WHEN d <= 60 THEN '31-60 Days' WHEN d <= 90 THEN '61-90 Days'
+                  ELSE '90+ Days (Toxic)' END AS aging_bucket, COUNT(*) AS n, SUM(invoice_amount) AS amt FROM f GROUP BY 1),
+spine AS (SELECT * FROM (VALUES ('Current (0-30)', 1), ('31-60 Days', 2), ('61-90 Days', 3), ('90+ Days (Toxic)', 4))
+          t(aging_bucket, o)),
+tot AS (SELECT SUM(amt) AS t FROM b)
+SELECT s.aging_bucket, COALESCE(b.n, 0) AS invoice_count, COALESCE(b.amt, 0)::DECIMAL(28,2) AS total_amount,
+       COALESCE(round_even(COALESCE(b.amt, 0)::DOUBLE / NULLIF(tot.t::DOUBLE, 0) * 100 * 100, 0) / 100, 0.0) AS percentage
+FROM spine s LEFT JOIN b USING (aging_bucket) CROSS JOIN tot
+"""
