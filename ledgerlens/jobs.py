@@ -486,23 +486,30 @@ def rejected_invoice_batches(spark: SparkSession, d: str) -> DataFrame:
     return admission.rejected_batches(log, _ledger(spark, d).projects)
 
 
-def _aging_of(ledger: Ledger, merged: DataFrame) -> DataFrame:
-    current = Ledger(ledger.clients, ledger.projects, merged, ledger.work)
-    return receivables.aging_summary(facts.invoice_facts(current, AS_OF, P), P).select(
-        "aging_bucket", "invoice_count", "total_amount", "percentage")
+def _bucket_totals_of(ledger: Ledger):
+    def totals_of(merged: DataFrame) -> DataFrame:
+        current = Ledger(ledger.clients, ledger.projects, merged, ledger.work)
+        return receivables.bucket_totals(facts.invoice_facts(current, AS_OF, P), P)
+
+    return totals_of
 
 
 def aging_after_changes(spark: SparkSession, d: str) -> DataFrame:
-    """Apply the change stream and keep the aging summary current after every landed micro-batch."""
+    """Apply the change stream, keeping the aging bucket totals current after every micro-batch.
+
+    Each micro-batch updates the previous totals by the difference over the
+    invoices its batches touch, rather than recomputing the whole table.
+    """
     ledger = _ledger(spark, d)
+    totals_of = _bucket_totals_of(ledger)
 
     def refresh(session: SparkSession, state_dir: str, epoch_id: int) -> None:
-        merged = admission.merge_changes(ledger.invoices, admission.read_log(session, state_dir),
-                                         ledger.projects, AS_OF)
-        _aging_of(ledger, merged).write.mode("overwrite").parquet(os.path.join(state_dir, "aging", f"epoch={epoch_id}"))
+        admission.refresh_bucket_totals(session, state_dir, epoch_id, totals_of, ledger.invoices, ledger.projects,
+                                        AS_OF)
 
-    log, _ = _landed(spark, d, on_epoch=refresh)
-    return _aging_of(ledger, admission.merge_changes(ledger.invoices, log, ledger.projects, AS_OF))
+    _, state = _landed(spark, d, on_epoch=refresh)
+    return receivables.bucket_summary(admission.latest_totals(spark, state), P).select(
+        "aging_bucket", "invoice_count", "total_amount", "percentage")
 
 
 def invoice_changes(spark: SparkSession, d: str) -> DataFrame:

@@ -65,10 +65,13 @@ def land_changes(spark: SparkSession, changes_path: str, state_dir: str,
     return writer.start()
 
 
-def read_log(spark: SparkSession, state_dir: str) -> DataFrame:
-    """All landed changes, redelivered copies counted once."""
-    return (spark.read.schema(INVOICE_CHANGES).parquet(log_path(state_dir))
-            .select(*INVOICE_CHANGES.fieldNames()).dropDuplicates(["change_id"]))
+def read_log(spark: SparkSession, state_dir: str, before_epoch: int | None = None) -> DataFrame:
+    """All landed changes, redelivered copies counted once; only epochs before ``before_epoch`` if given."""
+    log = spark.read.parquet(log_path(state_dir))
+    if before_epoch is not None:
+        log = log.filter(F.col("epoch") < before_epoch)
+    return (log.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in INVOICE_CHANGES.fields])
+            .dropDuplicates(["change_id"]))
 
 
 def batch_verdicts(changes: DataFrame, projects: DataFrame) -> DataFrame:
@@ -87,15 +90,25 @@ def rejected_batches(changes: DataFrame, projects: DataFrame) -> DataFrame:
 
 
 def merge_changes(invoices: DataFrame, changes: DataFrame, projects: DataFrame,
-                  as_of: date = EXTRACT_DATE) -> DataFrame:
+                  as_of: date = EXTRACT_DATE, only_ids: DataFrame | None = None) -> DataFrame:
     """The invoice table after applying every accepted batch in order.
 
     Incoming rows that are Pending, past due and unpaid are stored as Overdue;
-    invoices no accepted batch touches keep their values.
+    invoices no accepted batch touches keep their values. With ``only_ids``
+    (a frame of ``invoice_id``), only those invoices are produced: their
+    batches are still judged on all of their rows, but nothing else is read
+    from the change log beyond those batches.
     """
+    if only_ids is not None:
+        ids = only_ids.select("invoice_id").distinct()
+        batches = changes.join(ids, "invoice_id", "left_semi").select("batch_id").distinct()
+        changes = changes.join(batches, "batch_id", "left_semi")
+        invoices = invoices.join(ids, "invoice_id", "left_semi")
     accepted = batch_verdicts(changes, projects).filter(F.col("mismatched_rows") == 0).select("batch_id")
-    winners = (changes.join(accepted, "batch_id", "left_semi")
-               .groupBy("invoice_id")
+    incoming = changes.join(accepted, "batch_id", "left_semi")
+    if only_ids is not None:
+        incoming = incoming.join(ids, "invoice_id", "left_semi")
+    winners = (incoming.groupBy("invoice_id")
                .agg(F.max_by(F.struct(*[c for c in MERGED_COLUMNS if c != "invoice_id"]),
                              F.struct("batch_id", "change_id")).alias("w"))
                .select("invoice_id", "w.*"))
@@ -107,6 +120,46 @@ def merge_changes(invoices: DataFrame, changes: DataFrame, projects: DataFrame,
     return untouched.unionByName(winners.select(*MERGED_COLUMNS))
 
 
+def latest_totals(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The totals written by the last refreshed epoch."""
+    totals = spark.read.parquet(os.path.join(state_dir, "totals"))
+    cols = [c for c in totals.columns if c != "epoch"]
+    return totals.agg(*[F.max_by(c, "epoch").alias(c) for c in cols])
+
+
+def refresh_bucket_totals(spark: SparkSession, state_dir: str, epoch_id: int,
+                          totals_of: Callable[[DataFrame], DataFrame], invoices: DataFrame,
+                          projects: DataFrame, as_of: date = EXTRACT_DATE) -> DataFrame:
+    """Bring additive totals of the merged invoice table up to date after epoch ``epoch_id``.
+
+    ``totals_of(merged_invoices)`` gives a one-row frame of additive totals
+    (counts and sums). Only invoices named in the batches this epoch touched
+    can change state, so the new totals are the previous epoch's plus the
+    totals of those invoices after the epoch minus their totals before it.
+    The result is written to ``{state_dir}/totals/epoch={id}`` (replacing a
+    half-written or replayed epoch) and returned as read back.
+    """
+    totals_dir = os.path.join(state_dir, "totals")
+    landed = spark.read.parquet(os.path.join(log_path(state_dir), f"epoch={epoch_id}"))
+    after_log = read_log(spark, state_dir, before_epoch=epoch_id + 1)
+    before_log = read_log(spark, state_dir, before_epoch=epoch_id)
+    touched = after_log.join(landed.select("batch_id").distinct(), "batch_id", "left_semi").select("invoice_id")
+    if epoch_id == 0:
+        previous = totals_of(merge_changes(invoices, before_log, projects, as_of))
+    else:
+        previous = spark.read.parquet(os.path.join(totals_dir, f"epoch={epoch_id - 1}"))
+    after = totals_of(merge_changes(invoices, after_log, projects, as_of, only_ids=touched))
+    before = totals_of(merge_changes(invoices, before_log, projects, as_of, only_ids=touched))
+    cols = previous.columns
+    p, a, b = previous.alias("p"), after.alias("a"), before.alias("b")
+    updated = p.crossJoin(a).crossJoin(b).select(
+        *[(F.col(f"p.{c}") + F.col(f"a.{c}") - F.col(f"b.{c}")).cast(previous.schema[c].dataType).alias(c)
+          for c in cols])
+    target = os.path.join(totals_dir, f"epoch={epoch_id}")
+    updated.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 # Reference SQL (DuckDB) for the admission of the change feed, reading the feed
 # as a table (``invoice_changes``) with the ledger tables registered as views.
 _ACCEPTED_CHANGES_CTE = r"""

@@ -83,3 +83,40 @@ def test_a_restarted_stream_neither_loses_nor_repeats_rows(spark):
     raw = spark.read.parquet(os.path.join(state, "log"))
     assert raw.count() == 9
     assert sorted(r["change_id"] for r in admission.read_log(spark, state).collect()) == list(range(9))
+
+
+def test_bucket_totals_kept_current_match_a_full_recompute(spark):
+    from ledgerlens.operators import facts, receivables
+    from ledgerlens.sources.ledger import Ledger
+
+    base = [dict(invoice_id=i, client_id=1, project_id=10, invoice_amount=money(100 * i), invoice_date=date(2025, 1, 1),
+                 due_date=date(2025, 12, 1) if i % 2 else date(2025, 6, 1), status="Pending") for i in range(1, 7)]
+    ledger = make_ledger(spark, [dict(client_id=1, client_name="A"), dict(client_id=2, client_name="B")],
+                         [dict(project_id=10, project_name="P", client_id=1),
+                          dict(project_id=20, project_name="Q", client_id=2)], base)
+
+    def totals_of(merged):
+        return receivables.bucket_totals(facts.invoice_facts(Ledger(ledger.clients, ledger.projects, merged,
+                                                                     ledger.work), AS_OF))
+
+    arrivals = [
+        [change(1, 1, 1, 1, 10, "Paid", paid=date(2025, 12, 2)), change(2, 1, 7, 1, 10, "Pending"),
+         change(3, 2, 2, 1, 10, "Overdue", amount=999)],
+        [change(4, 2, 3, 1, 10, "Paid"), change(5, 3, 8, 2, 20, "Pending", due=date(2025, 11, 1)),
+         change(3, 2, 2, 1, 10, "Overdue", amount=999)],                     # a redelivered copy
+        [change(6, 2, 4, 2, 10, "Paid")],                                    # late row: batch 2 now rejected
+    ]
+    root = tempfile.mkdtemp(prefix="ledgerlens-test-")
+    src, state = os.path.join(root, "feed"), os.path.join(root, "state")
+    for rows in arrivals:
+        spark.createDataFrame(rows, INVOICE_CHANGES).coalesce(1).write.mode("append").parquet(src)
+
+        def refresh(session, state_dir, epoch_id):
+            admission.refresh_bucket_totals(session, state_dir, epoch_id, totals_of, ledger.invoices,
+                                            ledger.projects, AS_OF)
+
+        admission.land_changes(spark, src, state, on_epoch=refresh).awaitTermination()
+        kept = admission.latest_totals(spark, state).first().asDict()
+        full = totals_of(admission.merge_changes(ledger.invoices, admission.read_log(spark, state),
+                                                 ledger.projects, AS_OF)).first().asDict()
+        assert kept == full
