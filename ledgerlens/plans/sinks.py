@@ -28,7 +28,10 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", options: dict
     return int(obs.get["rows"])
 
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quoteAll": "false"}
+# Text is written exactly: surrounding white space is kept, an empty string is
+# written quoted ("") and NULL as an empty field, so the two read back apart.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_ar_snapshot(cleaned: DataFrame, out_root: str, stamp: str) -> str:
@@ -39,9 +42,15 @@ def write_ar_snapshot(cleaned: DataFrame, out_root: str, stamp: str) -> str:
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a snapshot written by :func:`write_ar_snapshot` back with its header."""
+    """Read a snapshot written by :func:`write_ar_snapshot` back with its header.
+
+    An unquoted empty field is NULL; a quoted one is the empty string. The
+    NULL marker is set to a NUL character so that quoted empty strings are
+    not turned into NULL.
+    """
     return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').option("enforceSchema", False).csv(path))
+            .option("escape", '"').option("enforceSchema", False)
+            .option("emptyValue", "").option("nullValue", "\u0000").csv(path))
 
 
 def write_parts(spark: SparkSession, parts: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> DataFrame:
