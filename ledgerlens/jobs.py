@@ -409,7 +409,7 @@ def executive_summary(spark: SparkSession, d: str) -> DataFrame:
 
 def write_ar_snapshot(spark: SparkSession, d: str) -> DataFrame:
     """Write the stamped CSV snapshot and return its rows as read back from the files."""
-    cleaned = cleaning.clean_invoices(_facts(spark, d), P).drop("is_open")
+    cleaned = cleaning.clean_invoices(_facts(spark, d), P).drop(*facts.HELPER_COLUMNS)
     path = sinks.write_ar_snapshot(cleaned, fresh_dir(spark, "snapshots"), _stamp())
     back = sinks.read_csv_snapshot(spark, path, cleaned.schema)
     return back.select("invoice_id", "client_name", "invoice_amount", "status", "days_overdue", "aging_bucket",

@@ -23,7 +23,7 @@ def clean_invoices(facts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     """Invoice facts with status tidied and aging bucket, overdue flag, periods and variance added."""
     return (facts.withColumn("status", tidy_title(F.col("status")))
             .withColumn("aging_bucket", aging_bucket(F.col("days_overdue"), policy))
-            .withColumn("is_overdue", F.coalesce(F.col("status") == "Overdue", F.lit(False)))
+            .withColumn("is_overdue", F.coalesce(F.col("status_key") == "overdue", F.lit(False)))
             .withColumn("month_year", month_label(F.col("invoice_date")))
             .withColumn("quarter", quarter_label(F.col("invoice_date")))
             .withColumn("year", F.year("invoice_date"))

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import aging_bucket, days_since, tidy_title
+from ledgerlens.functions.expressions import aging_bucket, days_since, strip_ws, tidy_title
 from ledgerlens.policy import DEFAULT_POLICY, EXTRACT_DATE, Policy
 from ledgerlens.sources.ledger import Ledger, copies_once
 
@@ -24,12 +24,18 @@ INVOICE_FACT_COLUMNS = [
 ]
 
 
+# Working columns of the fact table that reports and snapshots leave out.
+HELPER_COLUMNS = ["raw_status", "status_key", "is_open"]
+
+
 def invoice_facts(ledger: Ledger, as_of: date = EXTRACT_DATE, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Invoices joined to their client and project, one row per invoice.
 
     Invoices whose client or project is missing are dropped; an invoice whose
     client is not its project's client is joined by its own client id. The
-    status is trimmed and title-cased, ``days_overdue`` is signed and computed
+    status is trimmed and title-cased (``status_key`` is its trimmed lower-case
+    form, which status tests use: it needs no per-word rewrite and stays in
+    generated code), ``days_overdue`` is signed and computed
     for every status, ``days_to_collect`` is NULL without a paid date, and
     ``payment_variance`` is days to collect minus the client's terms.
     Besides the listed fact columns, the frame keeps the invoice's other
@@ -40,10 +46,11 @@ def invoice_facts(ledger: Ledger, as_of: date = EXTRACT_DATE, policy: Policy = D
     projects = ledger.projects.select("project_id", "project_name", "sector", "region")
     return (inv.join(clients, "client_id").join(projects, "project_id")
             .withColumn("status", tidy_title(F.col("raw_status")))
+            .withColumn("status_key", F.lower(strip_ws(F.col("raw_status"))))
             .withColumn("days_overdue", days_since(as_of, F.col("due_date")))
             .withColumn("days_to_collect", F.datediff("paid_date", "invoice_date"))
             .withColumn("payment_variance", F.col("days_to_collect") - F.col("payment_terms"))
-            .withColumn("is_open", F.col("status").isin(list(policy.open_statuses))))
+            .withColumn("is_open", F.col("status_key").isin([s.lower() for s in policy.open_statuses])))
 
 
 def work_entries(ledger: Ledger) -> DataFrame:

@@ -63,7 +63,7 @@ def run_analysis(spark: SparkSession, ledger: Ledger, out_root: str, stamp: str,
     risk_rep = risk.risk_health_report(inv, policy)
     manifest = []
 
-    snap = sinks.write_ar_snapshot(inv, run_dir, stamp)
+    snap = sinks.write_ar_snapshot(inv.drop(*facts.HELPER_COLUMNS), run_dir, stamp)
     manifest.append(("AR Snapshot", snap, None))
     risk_parts = sinks.write_risk_report(spark, risk.client_grades(inv, policy),
                                          risk.grade_distribution(risk.client_grading(inv, policy), policy),
