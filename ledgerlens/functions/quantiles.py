@@ -42,19 +42,22 @@ def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10_000) ->
         (F.lit(q) * (F.col("n") - 1)).alias("h"),
     ).withColumn("k", F.floor("h")).withColumn("frac", F.col("h") - F.col("k"))
 
-    joined = v.crossJoin(F.broadcast(stats))
-    below = joined.agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
-    cands = (joined.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-             .groupBy("v").agg(F.count("*").alias("c")))
+    # One pass over the values: everything below the bracket falls into a NULL
+    # key (sorted first), the bracket's distinct values keep their own key, so
+    # a running count over the keys gives each value's first and last rank.
+    joined = v.crossJoin(F.broadcast(stats)).filter(F.col("v") <= F.col("hi"))
+    keyed = (joined.groupBy(F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("key"))
+             .agg(F.count("*").alias("c")))
     # The bracket is small: rank its distinct values in one ordered window.
-    w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (cands.withColumn("cum", F.sum("c").over(w))
-              .crossJoin(F.broadcast(below)).crossJoin(F.broadcast(stats.select("k")))
-              .withColumn("first", F.col("below") + F.col("cum") - F.col("c"))
-              .withColumn("last", F.col("below") + F.col("cum") - 1))
+    w = Window.orderBy(F.col("key").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (keyed.withColumn("last", F.sum("c").over(w) - 1)
+              .withColumn("first", F.col("last") - F.col("c") + 1)
+              .filter(F.col("key").isNotNull())
+              .crossJoin(F.broadcast(stats.select("k"))))
     picks = ranked.agg(
-        F.max(F.when((F.col("first") <= F.col("k")) & (F.col("k") <= F.col("last")), F.col("v"))).alias("vk"),
-        F.max(F.when((F.col("first") <= F.col("k") + 1) & (F.col("k") + 1 <= F.col("last")), F.col("v"))).alias("vk1"),
+        F.max(F.when((F.col("first") <= F.col("k")) & (F.col("k") <= F.col("last")), F.col("key"))).alias("vk"),
+        F.max(F.when((F.col("first") <= F.col("k") + 1) & (F.col("k") + 1 <= F.col("last")), F.col("key")))
+        .alias("vk1"),
     )
     return (stats.crossJoin(picks)
             .select(F.when(F.col("n") > 0,

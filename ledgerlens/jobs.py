@@ -36,6 +36,19 @@ def _facts(spark: SparkSession, d: str) -> DataFrame:
     return facts.invoice_facts(_ledger(spark, d), AS_OF, P)
 
 
+def _written_facts(spark: SparkSession, d: str) -> DataFrame:
+    """The invoice facts written once to a new folder under the shared folder, and read back.
+
+    Reports that combine several analyses read this table: the copy removal
+    and the joins run once instead of once per branch, and every branch's
+    lineage starts at the written table.
+    """
+    path = fresh_dir(spark, "invoice_facts")
+    _facts(spark, d).select(*facts.INVOICE_FACT_COLUMNS, "payment_variance", "paid_amount", "invoice_number",
+                            "status_key", "is_open").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _rollup(spark: SparkSession, d: str) -> DataFrame:
     return facts.wip_rollup(_ledger(spark, d), AS_OF)
 
@@ -383,12 +396,12 @@ def _outlook_parts(f: DataFrame):
 
 
 def recommendations(spark: SparkSession, d: str) -> DataFrame:
-    direction, at_risk, cohorts = _outlook_parts(_facts(spark, d))
+    direction, at_risk, cohorts = _outlook_parts(_written_facts(spark, d))
     return trends.recommendations(direction, at_risk, cohorts)
 
 
 def trend_insights(spark: SparkSession, d: str) -> DataFrame:
-    f = _facts(spark, d)
+    f = _written_facts(spark, d)
     direction, at_risk, cohorts = _outlook_parts(f)
     advice = trends.recommendations(direction, at_risk, cohorts)
     return reports.trend_insights(direction, trends.forecast(f, "quarter", policy=P), at_risk, cohorts, advice)
@@ -397,7 +410,7 @@ def trend_insights(spark: SparkSession, d: str) -> DataFrame:
 # Reports and outputs ---------------------------------------------------------
 
 def _summary(spark: SparkSession, d: str) -> DataFrame:
-    f = _facts(spark, d)
+    f = _written_facts(spark, d)
     return reports.executive_summary(receivables.ar_health_report(f, P),
                                      wip.wip_health_report(_rollup(spark, d), f, P),
                                      risk.risk_health_report(f, P))
@@ -457,7 +470,7 @@ def forecast_series(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dashboard_summary(spark: SparkSession, d: str) -> DataFrame:
-    f = _facts(spark, d)
+    f = _written_facts(spark, d)
     return reports.dashboard_summary(trends.moving_average(f, "month", policy=P),
                                      trends.forecast(f, "month", policy=P), trends.at_risk_clients(f, P))
 
