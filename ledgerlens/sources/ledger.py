@@ -65,9 +65,18 @@ def table_path(root: str, table: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
-               options: dict | None = None) -> DataFrame:
-    """Read one ledger table from a file or folder and conform it to its schema."""
+               options: dict | None = None, fill_missing: bool = True) -> DataFrame:
+    """Read one ledger table from a file or folder with its declared schema.
+
+    With ``fill_missing`` the source's own columns are looked up first (for
+    Parquet this reads file footers in a small job), so that declared columns
+    the source lacks get their defaults. Without it, Parquet is read straight
+    with the declared schema, which starts no job while the plan is built;
+    use that for a ledger that is already conformed.
+    """
     reader = spark.read.options(**(options or {}))
+    if fmt == "parquet" and not fill_missing:
+        return reader.schema(LEDGER_SCHEMAS[table]).parquet(path)
     if fmt == "parquet":
         raw = reader.parquet(path)
     elif fmt == "csv":
@@ -96,9 +105,13 @@ def read_jdbc(spark: SparkSession, url: str, table: str, dbtable: str | None = N
     return conform(reader.load(), table)
 
 
-def load_ledger(spark: SparkSession, root: str, fmt: str = "parquet") -> Ledger:
-    """Read the four ledger tables stored as ``{root}/{table}.{fmt}``."""
-    t = {name: read_table(spark, table_path(root, name, fmt), name, fmt) for name in LEDGER_SCHEMAS}
+def load_ledger(spark: SparkSession, root: str, fmt: str = "parquet", fill_missing: bool = False) -> Ledger:
+    """Read the four ledger tables stored as ``{root}/{table}.{fmt}`` with their declared schemas.
+
+    Set ``fill_missing`` for raw exports that may lack optional columns.
+    """
+    t = {name: read_table(spark, table_path(root, name, fmt), name, fmt, fill_missing=fill_missing)
+         for name in LEDGER_SCHEMAS}
     return Ledger(t["client_accounts"], t["projects"], t["invoices"], t["unbilled_work"])
 
 
