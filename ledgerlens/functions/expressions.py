@@ -154,3 +154,13 @@ def zero_money() -> Column:
 def sum_money(x: Column) -> Column:
     """Sum of a money column, 0 when there is nothing to add."""
     return F.coalesce(F.sum(x), zero_money())
+
+
+def attach(df, one_row):
+    """Add the columns of a one-row frame (a global total, maximum, quantile...) to every row of ``df``.
+
+    The one-row frame becomes a scalar subquery, computed once and read as a
+    constant, so no join is planned and nothing grows with ``df``.
+    """
+    s = one_row.select(F.struct(*one_row.columns).alias("s")).scalar()
+    return df.select("*", *[s.getField(c).alias(c) for c in one_row.columns])

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.expressions import attach
+
 
 def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10_000) -> DataFrame:
     """One row, column ``quantile``: the ``q`` quantile of ``col`` interpolated linearly.
@@ -45,7 +47,7 @@ def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10_000) ->
     # One pass over the values: everything below the bracket falls into a NULL
     # key (sorted first), the bracket's distinct values keep their own key, so
     # a running count over the keys gives each value's first and last rank.
-    joined = v.crossJoin(F.broadcast(stats)).filter(F.col("v") <= F.col("hi"))
+    joined = attach(v, stats).filter(F.col("v") <= F.col("hi"))
     keyed = (joined.groupBy(F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("key"))
              .agg(F.count("*").alias("c")))
     # The bracket is small: rank its distinct values in one ordered window.
@@ -53,13 +55,13 @@ def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10_000) ->
     ranked = (keyed.withColumn("last", F.sum("c").over(w) - 1)
               .withColumn("first", F.col("last") - F.col("c") + 1)
               .filter(F.col("key").isNotNull())
-              .crossJoin(F.broadcast(stats.select("k"))))
+              .transform(lambda r: attach(r, stats.select("k"))))
     picks = ranked.agg(
         F.max(F.when((F.col("first") <= F.col("k")) & (F.col("k") <= F.col("last")), F.col("key"))).alias("vk"),
         F.max(F.when((F.col("first") <= F.col("k") + 1) & (F.col("k") + 1 <= F.col("last")), F.col("key")))
         .alias("vk1"),
     )
-    return (stats.crossJoin(picks)
+    return (attach(stats, picks)
             .select(F.when(F.col("n") > 0,
                            F.col("vk") + F.col("frac") * (F.coalesce(F.col("vk1"), F.col("vk")) - F.col("vk")))
                     .alias("quantile")))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import band, days_since, money_text, status_is, sum_money, tidy_title
+from ledgerlens.functions.expressions import attach, band, days_since, money_text, status_is, sum_money, tidy_title
 from ledgerlens.policy import DEFAULT_POLICY, EXTRACT_DATE, Policy
 from ledgerlens.sources.ledger import Ledger, copies_once
 
@@ -43,7 +43,7 @@ def ledger_stats(ledger: Ledger) -> DataFrame:
                       sum_money(F.when(not_paid, F.col("invoice_amount"))).alias("unpaid_amount"),
                       sum_money(F.when(status_is(F.col("status"), "Overdue"), F.col("invoice_amount")))
                       .alias("overdue_amount"))
-    return (counts[0].crossJoin(counts[1]).crossJoin(amounts).crossJoin(counts[2])
+    return (attach(attach(attach(counts[0], counts[1]), amounts), counts[2])
             .select("total_clients", "total_projects", "total_invoices", "total_work_entries",
                     "unpaid_amount", "overdue_amount"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import band, clip, month_label, quarter_label, sum_money
+from ledgerlens.functions.expressions import attach, band, clip, month_label, quarter_label, sum_money
 from ledgerlens.functions.quantiles import approx_quantile, exact_quantile
 from ledgerlens.operators.facts import INVOICE_FACTS_CTE
 from ledgerlens.policy import DEFAULT_POLICY, Policy
@@ -102,7 +102,7 @@ def forecast(facts: DataFrame, grain: str = "quarter", horizon: int | None = Non
     if not history:
         return ahead
     past = (series.join(fit.select(*by, "r_squared"), by, "left") if by
-            else series.crossJoin(F.broadcast(fit.select("r_squared"))))
+            else attach(series, fit.select("r_squared")))
     past = past.select(*by, "period", F.col("x").alias("position"), F.col("y").alias("value"),
                        F.col("y").alias("lower_bound"), F.col("y").alias("upper_bound"),
                        F.lit("Historical").alias("type"), "r_squared")
@@ -131,7 +131,7 @@ def client_cohorts(facts: DataFrame, policy: Policy = DEFAULT_POLICY, approximat
     median = quantile(profiles, "total_value", 0.5, policy.quantile_accuracy)
     size = F.when(F.col("total_value").cast("double") >= F.col("quantile"), F.lit("High Value")).otherwise(F.lit("Low Value"))
     behaviour = band(F.col("avg_variance"), policy.cohort_edges, policy.cohort_labels[:-1], policy.cohort_labels[-1])
-    return (profiles.crossJoin(F.broadcast(median))
+    return (attach(profiles, median)
             .withColumn("cohort", F.concat_ws(" - ", size, behaviour))
             .select("client_name", "total_value", "avg_amount", "invoice_count", "avg_variance",
                     "avg_days_overdue", "cohort"))
@@ -156,7 +156,7 @@ def at_risk_clients(facts: DataFrame, policy: Policy = DEFAULT_POLICY, threshold
     """
     limit = policy.late_threshold_days if threshold_days is None else threshold_days
     latest = facts.agg(F.max("invoice_date").alias("latest"))
-    tagged = (facts.filter(F.col("client_name").isNotNull()).crossJoin(F.broadcast(latest))
+    tagged = (attach(facts.filter(F.col("client_name").isNotNull()), latest)
               .withColumn("recent", F.col("invoice_date") >= F.date_sub(F.col("latest"), policy.recent_days)))
     rec = F.col("recent")
     per = (tagged.groupBy("client_name").agg(
@@ -211,7 +211,7 @@ def recommendations(direction: DataFrame, at_risk: DataFrame, cohorts: DataFrame
         F.when(F.col("problem"), F.lit("Consider credit limit adjustments for Problem Payer cohort")),
     ))
     msgs = F.when(F.size(msgs) == 0, F.array(F.lit("Portfolio performance is healthy - maintain current practices"))).otherwise(msgs)
-    return (direction.crossJoin(n_high).crossJoin(problem)
+    return (attach(attach(direction, n_high), problem)
             .select(F.posexplode(msgs).alias("pos", "message"))
             .select((F.col("pos") + 1).cast("int").alias("position"), "message"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import round_even, safe_ratio, sum_money, zero_money
+from ledgerlens.functions.expressions import attach, round_even, safe_ratio, sum_money, zero_money
 from ledgerlens.functions.quantiles import approx_quantile, exact_quantile
 from ledgerlens.operators.facts import INVOICE_FACTS_CTE, WIP_ROLLUP_CTE
 from ledgerlens.policy import DEFAULT_POLICY, Policy
@@ -31,7 +31,7 @@ def leakage_totals(rollup: DataFrame, facts: DataFrame | None, policy: Policy =
     if facts is None:
         return u.withColumn("i", (F.col("u") * F.lit(policy.no_invoice_ratio)).cast("decimal(28,2)"))
     i = facts.agg(sum_money(F.col("invoice_amount")).alias("i"))
-    return u.crossJoin(i)
+    return attach(u, i)
 
 
 def leakage_coefficient(rollup: DataFrame, facts: DataFrame | None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -92,7 +92,7 @@ def wip_by_project(rollup: DataFrame, policy: Policy = DEFAULT_POLICY, approxima
     quantile = approx_quantile if approximate else exact_quantile
     q = quantile(names, "unbilled_value", 0.75, policy.quantile_accuracy)
     total = names.agg(sum_money(F.col("unbilled_value")).alias("total"))
-    return (names.crossJoin(F.broadcast(total)).crossJoin(F.broadcast(q))
+    return (attach(attach(names, total), q)
             .select("project_name", "unbilled_value",
                     round_even(safe_ratio(F.col("unbilled_value"), F.col("total")) * 100, 2).alias("percentage"),
                     F.coalesce(F.col("unbilled_value").cast("double") > F.col("quantile"), F.lit(False))
@@ -105,7 +105,7 @@ def wip_by_sector(rollup: DataFrame) -> DataFrame:
         F.sum("unbilled_value").alias("unbilled_value"),
         F.count_distinct("project_name").alias("project_count"))
     total = rollup.agg(sum_money(F.col("unbilled_value")).alias("total"))
-    return (per_sector.crossJoin(F.broadcast(total))
+    return (attach(per_sector, total)
             .select("sector", "unbilled_value", "project_count",
                     round_even(safe_ratio(F.col("unbilled_value"), F.col("total")) * 100, 2).alias("percentage")))
 
@@ -141,7 +141,7 @@ def wip_health_report(rollup: DataFrame, facts: DataFrame | None, policy: Policy
     status = F.lit("Healthy")
     for level, label in reversed(policy.leakage_levels):
         status = F.when(F.col("leakage_coefficient") > level, F.lit(label)).otherwise(status)
-    return (totals.crossJoin(stale).crossJoin(top)
+    return (attach(attach(totals, stale), top)
             .select(F.col("u").alias("total_wip_value"),
                     coef.alias("leakage_coefficient"),
                     (coef * 100).alias("leakage_percentage"),
@@ -162,7 +162,7 @@ def wip_action_items(rollup: DataFrame, facts: DataFrame | None, policy: Policy
                  .agg(F.sort_array(F.collect_list(F.struct((-F.col("unbilled_value")).alias("neg"),
                                                            "project_name"))).alias("top")))
     stale_row = (stale.agg(F.count("*").alias("n"), sum_money(F.col("unbilled_value")).alias("v"))
-                 .crossJoin(stale_top).filter(F.col("n") > 0)
+                 .transform(lambda a: attach(a, stale_top)).filter(F.col("n") > 0)
                  .select(F.lit(1).alias("k"), F.lit("High").alias("priority"), F.lit("Stale WIP").alias("category"),
                          F.format_string("Review %d projects with stale unbilled work", F.col("n")).alias("action"),
                          F.col("v").alias("value_at_risk"),

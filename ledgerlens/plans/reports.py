@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import compact_currency, dollars, whole_dollars
+from ledgerlens.functions.expressions import attach, compact_currency, dollars, whole_dollars
 
 
 def executive_summary(ar_report: DataFrame, wip_report: DataFrame, risk_report: DataFrame) -> DataFrame:
@@ -35,9 +35,9 @@ def executive_summary(ar_report: DataFrame, wip_report: DataFrame, risk_report:
     items = F.array(*[F.struct(F.lit(i).alias("line_no"), F.lit(s).alias("section"),
                                F.lit(m).alias("metric"), v.alias("value"))
                       for i, (s, m, v) in enumerate(lines, start=1)])
-    one = (ar_report.select("dso", "total_ar", "overdue_amount", "toxic_amount", "health")
-           .crossJoin(wip_report.select("total_wip_value", "leakage_percentage", "stale_wip_value", "health_status"))
-           .crossJoin(risk_report.select("clients_graded", "high_risk_count", "high_risk_value", "portfolio_grade")))
+    one = attach(attach(ar_report.select("dso", "total_ar", "overdue_amount", "toxic_amount", "health"),
+                        wip_report.select("total_wip_value", "leakage_percentage", "stale_wip_value", "health_status")),
+                 risk_report.select("clients_graded", "high_risk_count", "high_risk_value", "portfolio_grade"))
     return one.select(F.inline(items))
 
 
@@ -84,7 +84,7 @@ def forecast_series(monthly_forecast: DataFrame) -> DataFrame:
     has_fc = fc.agg(F.count("*").alias("n_fc"))
     anchor = (monthly_forecast.filter(F.col("type") == "Historical")
               .agg(F.max_by(F.struct("position", "period", "value", "type"), "position").alias("a"))
-              .crossJoin(has_fc).filter((F.col("n_fc") > 0) & F.col("a").isNotNull())
+              .transform(lambda a: attach(a, has_fc)).filter((F.col("n_fc") > 0) & F.col("a").isNotNull())
               .select(F.col("a.position").alias("x"), F.col("a.period").alias("period"),
                       F.col("a.value").alias("value"), F.lit(0.0).alias("error_below"),
                       F.lit(0.0).alias("error_above"), F.col("a.type").alias("type")))
@@ -108,7 +108,7 @@ def dashboard_summary(monthly_ma: DataFrame, monthly_forecast: DataFrame, at_ris
     top = (at_risk.orderBy(F.col("probability").desc(), F.col("client_name")).limit(10)
            .agg(F.sort_array(F.collect_list(F.struct((-F.col("probability")).alias("neg"), "client_name",
                                                      "probability", "risk_level"))).alias("top")))
-    return (periods.crossJoin(fc).crossJoin(clients).crossJoin(top)
+    return (attach(attach(attach(periods, fc), clients), top)
             .select(F.col("last.total_amount").alias("latest_total"), "mean_total",
                     F.col("last.trend").alias("latest_trend"),
                     F.col("forecast_rows").cast("bigint").alias("forecast_rows"),
@@ -134,7 +134,7 @@ def trend_insights(direction: DataFrame, quarterly_forecast: DataFrame, at_risk:
     coh = cohorts.agg(F.array_sort(F.collect_list(F.struct("cohort", "client_count", "total_value", "avg_variance")))
                       .alias("cohort_summary"))
     adv = advice.agg(F.sort_array(F.collect_list(F.struct("position", "message"))).alias("recommendations"))
-    return (direction.crossJoin(fc).crossJoin(counts).crossJoin(coh).crossJoin(adv)
+    return (attach(attach(attach(attach(direction, fc), counts), coh), adv)
             .select("trend_direction", "current_average", "next_quarter_forecast", "r_squared",
                     "at_risk_count", "critical_count", "cohort_summary",
                     F.transform("recommendations", lambda s: s["message"]).alias("recommendations")))

@@ -24,6 +24,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.expressions import attach
 from ledgerlens.operators.audit import overdue_rule
 from ledgerlens.policy import EXTRACT_DATE
 from ledgerlens.sources.schemas import INVOICE_CHANGES
@@ -151,9 +152,10 @@ def refresh_bucket_totals(spark: SparkSession, state_dir: str, epoch_id: int,
     after = totals_of(merge_changes(invoices, after_log, projects, as_of, only_ids=touched))
     before = totals_of(merge_changes(invoices, before_log, projects, as_of, only_ids=touched))
     cols = previous.columns
-    p, a, b = previous.alias("p"), after.alias("a"), before.alias("b")
-    updated = p.crossJoin(a).crossJoin(b).select(
-        *[(F.col(f"p.{c}") + F.col(f"a.{c}") - F.col(f"b.{c}")).cast(previous.schema[c].dataType).alias(c)
+    a = after.select([F.col(c).alias(f"after_{c}") for c in cols])
+    b = before.select([F.col(c).alias(f"before_{c}") for c in cols])
+    updated = attach(attach(previous, a), b).select(
+        *[(F.col(c) + F.col(f"after_{c}") - F.col(f"before_{c}")).cast(previous.schema[c].dataType).alias(c)
           for c in cols])
     target = os.path.join(totals_dir, f"epoch={epoch_id}")
     updated.write.mode("overwrite").parquet(target)
