@@ -84,13 +84,6 @@ def aging_bucket(days: Column, policy: Policy) -> Column:
                 policy.aging_labels[-1])
 
 
-def aging_order(bucket: Column, policy: Policy) -> Column:
-    expr = None
-    for i, label in enumerate(policy.aging_labels, start=1):
-        expr = (F.when if expr is None else expr.when)(bucket == label, F.lit(i))
-    return expr
-
-
 def grade_of(v: Column, policy: Policy) -> Column:
     """Letter grade of a mean variance (or score): A..F, ``N/A`` for NULL."""
     return band(v, policy.grade_edges, policy.grade_letters[:-1], policy.grade_letters[-1], "N/A")

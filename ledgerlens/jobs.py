@@ -431,7 +431,7 @@ def write_ar_snapshot(spark: SparkSession, d: str) -> DataFrame:
 
 def write_risk_report(spark: SparkSession, d: str) -> DataFrame:
     f = _facts(spark, d)
-    return sinks.write_risk_report(spark, risk.client_grades(f, P),
+    return sinks.write_risk_report(spark, risk.with_descriptions(risk.client_grades(f, P), P),
                                    risk.grade_distribution(risk.client_grading(f, P), P),
                                    risk.top_risk_projects(f, P), fresh_dir(spark, "reports"), _stamp())
 

@@ -65,7 +65,7 @@ def run_analysis(spark: SparkSession, ledger: Ledger, out_root: str, stamp: str,
 
     snap = sinks.write_ar_snapshot(inv.drop(*facts.HELPER_COLUMNS), run_dir, stamp)
     manifest.append(("AR Snapshot", snap, None))
-    risk_parts = sinks.write_risk_report(spark, risk.client_grades(inv, policy),
+    risk_parts = sinks.write_risk_report(spark, risk.with_descriptions(risk.client_grades(inv, policy), policy),
                                          risk.grade_distribution(risk.client_grading(inv, policy), policy),
                                          risk.top_risk_projects(inv, policy), run_dir, stamp)
     for part, n in risk_parts.collect():
