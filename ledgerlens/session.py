@@ -31,17 +31,17 @@ def get_session(master: str | None = None, app_name: str = "ledgerlens",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and outputs: the session's ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and outputs.
 
-    On a cluster the setting names a folder every executor can reach. Only when
-    it is unset (a local session, as in tests) is a fresh local folder created
-    and recorded in the session.
+    On a cluster, ``spark.checkpoint.dir`` (or a checkpoint folder set on the
+    Spark context) names a folder every executor can reach. Only when neither
+    is set (a local session, as in tests) is a fresh local folder created and
+    made the context's checkpoint folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = tempfile.mkdtemp(prefix="ledgerlens-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path
 
 
