@@ -258,6 +258,15 @@ def billing_by_sector_month(spark: SparkSession, d: str) -> DataFrame:
                  sum_money(F.when(F.col("is_open"), F.col("invoice_amount"))).alias("open_amount")))
 
 
+# Reference SQL (DuckDB) for billing_by_sector_month.
+BILLING_BY_SECTOR_MONTH_SQL = facts.INVOICE_FACTS_CTE + f"""
+SELECT {facts.tidy_title_sql("sector")} AS sector, strftime(invoice_date, '%Y-%m') AS month, COUNT(*) AS invoice_count,
+       COALESCE(SUM(invoice_amount), 0)::DECIMAL(28,2) AS billed, COALESCE(SUM(paid_amount), 0)::DECIMAL(28,2) AS collected,
+       COALESCE(SUM(invoice_amount) FILTER (WHERE is_open), 0)::DECIMAL(28,2) AS open_amount
+FROM f GROUP BY 1, 2
+"""
+
+
 # Unbilled work ---------------------------------------------------------------
 
 def leakage_coefficient(spark: SparkSession, d: str) -> DataFrame:

@@ -143,6 +143,14 @@ def project_list(ledger: Ledger) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the invoice fact table, with the ledger
 # tables registered as views under their own names. Other reference queries
 # start from this common table expression, named ``f``.
+def tidy_title_sql(expr: str) -> str:
+    """DuckDB text of :func:`tidy_title`: trimmed, lower-cased, and each character after a non-letter upper-cased."""
+    lx = f"lower(regexp_replace({expr}, '^\\s+|\\s+$', '', 'g'))"
+    return (f"CASE WHEN {expr} IS NULL THEN NULL ELSE array_to_string(list_transform(range(1, length({lx}) + 1), "
+            f"lambda i: CASE WHEN i = 1 OR NOT regexp_matches({lx}[i - 1], '[\\p{{Lu}}\\p{{Ll}}\\p{{Lt}}]') "
+            f"THEN upper({lx}[i]) ELSE {lx}[i] END), '') END")
+
+
 INVOICE_FACTS_CTE = r"""
 WITH inv AS (
     SELECT DISTINCT invoice_id, invoice_number, client_id, project_id, invoice_amount, invoice_date,
@@ -192,3 +200,28 @@ SELECT a.project_id, p.project_name, p.sector, p.region, c.client_name, a.unbill
        a.unbilled_items, a.oldest_entry, a.newest_entry, CAST(DATE '2026-01-01' - a.oldest_entry AS INTEGER) AS days_since_oldest
 FROM agg a JOIN projects p USING (project_id) JOIN client_accounts c ON c.client_id = p.client_id
 """
+
+INVOICE_FACTS_SQL = INVOICE_FACTS_CTE + f"""
+SELECT invoice_id, client_id, client_name, payment_terms, credit_limit, project_id, project_name, sector, region,
+       invoice_amount, invoice_date, due_date, paid_date, {tidy_title_sql("status")} AS status, days_overdue,
+       days_to_collect
+FROM f
+"""
+
+AR_AGING_VIEW_SQL = r"""
+WITH inv AS (
+    SELECT DISTINCT invoice_id, invoice_number, client_id, project_id, invoice_amount, invoice_date, due_date,
+           paid_date, paid_amount, status
+    FROM invoices
+), a AS (
+    SELECT i.invoice_id, i.invoice_number, i.client_id, c.client_name, c.industry, i.project_id, p.project_name,
+           i.invoice_amount, i.due_date, i.status, CAST(DATE '2026-01-01' - i.due_date AS INTEGER) AS days_overdue,
+           CAST(i.paid_date - i.invoice_date AS INTEGER) AS days_to_collect
+    FROM inv i JOIN client_accounts c USING (client_id) JOIN projects p USING (project_id)
+)
+SELECT invoice_id, invoice_number, client_id, client_name, industry, project_id, project_name, invoice_amount,
+       due_date, """ + tidy_title_sql("status") + r""" AS status, days_overdue, days_to_collect,
+       CASE WHEN COALESCE(days_overdue, 0) <= 30 THEN 'Current (0-30)' WHEN days_overdue <= 60 THEN '31-60 Days'
+            WHEN days_overdue <= 90 THEN '61-90 Days' ELSE '90+ Days (Toxic)' END AS aging_bucket
+FROM a
+"""

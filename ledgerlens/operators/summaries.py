@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import attach, band, days_since, money_text, status_is, sum_money, tidy_title
+from ledgerlens.operators.facts import tidy_title_sql
 from ledgerlens.policy import EXTRACT_DATE
 from ledgerlens.sources.ledger import Ledger, copies_once
 
@@ -121,3 +122,12 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY unbilled_value DESC NULLS LAST, project_
        project_name, sector, unbilled_value
 FROM g ORDER BY unbilled_value DESC NULLS LAST, project_name, sector LIMIT 10
 """
+
+# Status mix over whole-row distinct invoices, with the amount formatted.
+STATUS_DISTRIBUTION_SQL = f"""
+WITH inv AS (SELECT DISTINCT * FROM invoices),
+s AS (SELECT {tidy_title_sql("status")} AS status, COUNT(*) AS invoice_count,
+             COALESCE(SUM(invoice_amount), 0)::DECIMAL(28,2) AS total_amount
+      FROM inv GROUP BY 1)
+SELECT status, invoice_count, total_amount, format('{{:,.2f}}', total_amount) AS total_amount_text FROM s
+"""

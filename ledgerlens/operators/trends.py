@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import attach, band, clip, month_label, quarter_label, sum_money
 from ledgerlens.functions.quantiles import approx_quantile, exact_quantile
-from ledgerlens.operators.facts import INVOICE_FACTS_CTE
+from ledgerlens.operators.facts import INVOICE_FACTS_CTE, tidy_title_sql
 from ledgerlens.policy import DEFAULT_POLICY, Policy
 
 
@@ -292,3 +292,19 @@ FORECAST_QUARTERLY_SQL = (FORECAST_MONTHLY_SQL
                           .replace("range(1, 7)", "range(1, 5)")
                           .replace("'M+' || k", "'Q' || k || ' Ahead'")
                           .replace("0.05 * (k - 1)", "0.1 * (k - 1)"))
+
+# Six months ahead for every tidied sector, forecast rows only.
+FORECAST_MONTHLY_BY_SECTOR_SQL = INVOICE_FACTS_CTE + f"""
+, m AS (SELECT {tidy_title_sql("sector")} AS sector, strftime(invoice_date, '%Y-%m') AS period,
+               COALESCE(SUM(invoice_amount), 0)::DOUBLE AS y
+        FROM f WHERE invoice_date IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT sector, y, CAST(ROW_NUMBER() OVER (PARTITION BY sector ORDER BY period) - 1 AS INTEGER) AS x FROM m),
+fit AS (SELECT sector, COUNT(*) AS n, REGR_SLOPE(y, x) AS slope, REGR_INTERCEPT(y, x) AS icpt, STDDEV_POP(y) AS sd,
+               CASE WHEN COUNT(*) >= 3 AND VAR_POP(y) > 0 THEN REGR_R2(y, x) END AS r2
+        FROM s GROUP BY sector),
+k AS (SELECT UNNEST(range(1, 7)) AS k)
+SELECT sector, 'M+' || k AS period, GREATEST(icpt + slope * (n - 1 + k), 0) AS value,
+       GREATEST(icpt + slope * (n - 1 + k) - sd * (1 + 0.05 * (k - 1)) * 0.95, 0) AS lower_bound,
+       GREATEST(icpt + slope * (n - 1 + k) + sd * (1 + 0.05 * (k - 1)) * 0.95, 0) AS upper_bound, r2 AS r_squared
+FROM fit CROSS JOIN k WHERE n >= 3
+"""

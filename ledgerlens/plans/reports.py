@@ -138,3 +138,27 @@ def trend_insights(direction: DataFrame, quarterly_forecast: DataFrame, at_risk:
             .select("trend_direction", "current_average", "next_quarter_forecast", "r_squared",
                     "at_risk_count", "critical_count", "cohort_summary",
                     F.transform("recommendations", lambda s: s["message"]).alias("recommendations")))
+
+
+# Reference SQL (DuckDB) for the chart tables, built on the per-name work value
+# and grade distribution queries.
+def _chart_sql() -> tuple[str, str]:
+    from ledgerlens.operators.risk import GRADE_DISTRIBUTION_SQL
+    from ledgerlens.operators.wip import WIP_BY_PROJECT_SQL
+
+    leaders = "WITH bp AS (" + WIP_BY_PROJECT_SQL + """),
+top AS (SELECT project_name, unbilled_value FROM bp ORDER BY unbilled_value DESC, project_name LIMIT 10)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY unbilled_value, project_name DESC) AS INTEGER) AS position, project_name,
+       unbilled_value, '$' || format('{:,}', round_even(unbilled_value, 0)::BIGINT) AS label
+FROM top
+"""
+    shares = "WITH gd AS (" + GRADE_DISTRIBUTION_SQL + """)
+SELECT grade, CAST(CASE grade WHEN 'A' THEN 1 WHEN 'B' THEN 2 WHEN 'C' THEN 3 WHEN 'D' THEN 4 WHEN 'F' THEN 5 END AS INTEGER)
+           AS grade_order,
+       client_count, client_count::DOUBLE / SUM(client_count) OVER () * 100 AS share
+FROM gd WHERE client_count > 0
+"""
+    return leaders, shares
+
+
+WIP_LEADERS_SQL, GRADE_SHARES_SQL = _chart_sql()
