@@ -44,15 +44,32 @@ def _written_facts(spark: SparkSession, d: str) -> DataFrame:
     lineage starts at the written table.
     """
     path = fresh_dir(spark, "invoice_facts")
-    _facts(spark, d).select(*facts.INVOICE_FACT_COLUMNS, "payment_variance", "paid_amount", "invoice_number",
-                            "status_key", "is_open").write.parquet(path)
-    return spark.read.parquet(path)
+    out = _facts(spark, d).select(*facts.INVOICE_FACT_COLUMNS, "payment_variance", "paid_amount", "invoice_number",
+                                  "status_key", "is_open")
+    out.write.parquet(path)
+    return spark.read.schema(out.schema).parquet(path)
 
 
 def _rollup(spark: SparkSession, d: str) -> DataFrame:
     return facts.wip_rollup(_ledger(spark, d), AS_OF)
 
 
+def _written_rollup(spark: SparkSession, d: str) -> DataFrame:
+    """The project roll-up of work entries written once under the shared folder, and read back.
+
+    Jobs that rank per-name work value (the exact top-quarter percentile) look
+    at the roll-up several times: for the count and sketch bracket, the ranks
+    inside the bracket and the total. Each look would otherwise repeat the
+    copy removal and shuffle of the whole work table, since each prunes
+    different columns and adaptive plans do not share exchanges across
+    subqueries; the written roll-up has one row per project.
+    """
+    path = fresh_dir(spark, "wip_rollup")
+    out = _rollup(spark, d)
+    out.write.parquet(path)
+    return spark.read.schema(out.schema).parquet(path)
+
+
 def _stamp() -> str:
     return datetime.now().strftime("%Y%m%d_%H%M")
 
@@ -290,7 +307,7 @@ def stale_wip_entries(spark: SparkSession, d: str) -> DataFrame:
 
 
 def wip_by_project(spark: SparkSession, d: str) -> DataFrame:
-    return wip.wip_by_project(_rollup(spark, d), P)
+    return wip.wip_by_project(_written_rollup(spark, d), P)
 
 
 def wip_risk_flags_approx(spark: SparkSession, d: str) -> DataFrame:
@@ -311,11 +328,11 @@ def wip_by_region(spark: SparkSession, d: str) -> DataFrame:
 
 
 def wip_health_report(spark: SparkSession, d: str) -> DataFrame:
-    return wip.wip_health_report(_rollup(spark, d), _facts(spark, d), P)
+    return wip.wip_health_report(_written_rollup(spark, d), _facts(spark, d), P)
 
 
 def wip_action_items(spark: SparkSession, d: str) -> DataFrame:
-    return wip.wip_action_items(_rollup(spark, d), _facts(spark, d), P)
+    return wip.wip_action_items(_written_rollup(spark, d), _facts(spark, d), P)
 
 
 # Risk ------------------------------------------------------------------------
@@ -381,7 +398,7 @@ def forecast_monthly_by_sector(spark: SparkSession, d: str) -> DataFrame:
 
 
 def client_cohorts(spark: SparkSession, d: str) -> DataFrame:
-    return trends.client_cohorts(_facts(spark, d), P)
+    return trends.client_cohorts(_written_facts(spark, d), P)
 
 
 def client_cohorts_approx(spark: SparkSession, d: str) -> DataFrame:
@@ -390,7 +407,7 @@ def client_cohorts_approx(spark: SparkSession, d: str) -> DataFrame:
 
 
 def cohort_summary(spark: SparkSession, d: str) -> DataFrame:
-    return trends.cohort_summary(trends.client_cohorts(_facts(spark, d), P))
+    return trends.cohort_summary(trends.client_cohorts(_written_facts(spark, d), P))
 
 
 def at_risk_clients(spark: SparkSession, d: str) -> DataFrame:
@@ -421,7 +438,7 @@ def trend_insights(spark: SparkSession, d: str) -> DataFrame:
 def _summary(spark: SparkSession, d: str) -> DataFrame:
     f = _written_facts(spark, d)
     return reports.executive_summary(receivables.ar_health_report(f, P),
-                                     wip.wip_health_report(_rollup(spark, d), f, P),
+                                     wip.wip_health_report(_written_rollup(spark, d), f, P),
                                      risk.risk_health_report(f, P))
 
 
@@ -446,7 +463,7 @@ def write_risk_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def write_wip_report(spark: SparkSession, d: str) -> DataFrame:
-    rollup = _rollup(spark, d)
+    rollup = _written_rollup(spark, d)
     return sinks.write_wip_report(spark, wip.wip_by_project(rollup, P), wip.stale_wip_projects(rollup, P),
                                   fresh_dir(spark, "reports"), _stamp())
 
@@ -467,7 +484,7 @@ def compact_currency_labels(spark: SparkSession, d: str) -> DataFrame:
 
 
 def wip_leaders(spark: SparkSession, d: str) -> DataFrame:
-    return reports.wip_leaders(wip.wip_by_project(_rollup(spark, d), P))
+    return reports.wip_leaders(wip.wip_by_project(_written_rollup(spark, d), P))
 
 
 def grade_shares(spark: SparkSession, d: str) -> DataFrame:

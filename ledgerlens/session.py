@@ -36,10 +36,13 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster, ``spark.checkpoint.dir`` (or a checkpoint folder set on the
     Spark context) names a folder every executor can reach. Only when neither
     is set (a local session, as in tests) is a fresh local folder created and
-    made the context's checkpoint folder.
+    made the context's checkpoint folder; a cluster session without one is an
+    error, since a folder on one machine is not visible to the executors.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-"))
         path = spark.sparkContext.getCheckpointDir()
     return path

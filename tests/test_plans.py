@@ -6,8 +6,11 @@ import pytest
 
 from ledgerlens import jobs
 
-# Jobs that write files or run the change stream start Spark jobs by design.
-WRITING = {"ledger_ingest", "clean_ledger", "mark_overdue", "remove_invoices", "quarantine_invalid_invoices",
+# Jobs that write files, write an intermediate table they read several times, or
+# run the change stream start Spark jobs by design.
+WRITING = {"wip_by_project", "wip_health_report", "wip_action_items", "wip_leaders", "client_cohorts",
+           "cohort_summary",
+           "ledger_ingest", "clean_ledger", "mark_overdue", "remove_invoices", "quarantine_invalid_invoices",
            "write_ar_snapshot", "write_risk_report", "write_wip_report", "write_executive_summary", "run_analysis",
            "admit_invoice_batches", "rejected_invoice_batches", "aging_after_changes", "executive_summary",
            "trend_insights", "recommendations", "dashboard_summary"}
