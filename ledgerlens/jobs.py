@@ -43,11 +43,26 @@ def _written_facts(spark: SparkSession, d: str) -> DataFrame:
     and the joins run once instead of once per branch, and every branch's
     lineage starts at the written table.
     """
-    path = fresh_dir(spark, "invoice_facts")
-    out = _facts(spark, d).select(*facts.INVOICE_FACT_COLUMNS, "payment_variance", "paid_amount", "invoice_number",
-                                  "status_key", "is_open")
-    out.write.parquet(path)
-    return spark.read.schema(out.schema).parquet(path)
+    return _written(spark, _facts(spark, d).select(*facts.INVOICE_FACT_COLUMNS, "payment_variance", "paid_amount",
+                                                   "invoice_number", "status_key", "is_open"), "invoice_facts")
+
+
+def _written(spark: SparkSession, df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written once to a new folder under the shared folder, and read back with its schema."""
+    path = fresh_dir(spark, kind)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _written_figures(spark: SparkSession, d: str) -> DataFrame:
+    """The per-client payment figures written once, for the jobs that grade clients.
+
+    Grading attaches a one-row total (paid rows, worst client mean) computed
+    from the same per-client figures; reading them from a written table of
+    one row per client keeps the copy removal and joins of the invoices to a
+    single pass.
+    """
+    return _written(spark, risk.client_figures(_facts(spark, d)), "client_figures")
 
 
 def _rollup(spark: SparkSession, d: str) -> DataFrame:
@@ -64,10 +79,7 @@ def _written_rollup(spark: SparkSession, d: str) -> DataFrame:
     different columns and adaptive plans do not share exchanges across
     subqueries; the written roll-up has one row per project.
     """
-    path = fresh_dir(spark, "wip_rollup")
-    out = _rollup(spark, d)
-    out.write.parquet(path)
-    return spark.read.schema(out.schema).parquet(path)
+    return _written(spark, _rollup(spark, d), "wip_rollup")
 
 
 def _stamp() -> str:
@@ -342,7 +354,7 @@ def payment_variance(spark: SparkSession, d: str) -> DataFrame:
 
 
 def client_grades(spark: SparkSession, d: str) -> DataFrame:
-    return risk.client_grades(_facts(spark, d), P)
+    return risk.client_grades(None, P, figures=_written_figures(spark, d))
 
 
 def client_grades_by_overdue(spark: SparkSession, d: str) -> DataFrame:
@@ -354,15 +366,15 @@ def top_risk_projects(spark: SparkSession, d: str) -> DataFrame:
 
 
 def grade_distribution(spark: SparkSession, d: str) -> DataFrame:
-    return risk.grade_distribution(risk.client_grading(_facts(spark, d), P), P)
+    return risk.grade_distribution(risk.client_grading(None, P, _written_figures(spark, d)), P)
 
 
 def portfolio_grade(spark: SparkSession, d: str) -> DataFrame:
-    return risk.portfolio_grade(risk.client_grading(_facts(spark, d), P), P)
+    return risk.portfolio_grade(risk.client_grading(None, P, _written_figures(spark, d)), P)
 
 
 def risk_health_report(spark: SparkSession, d: str) -> DataFrame:
-    return risk.risk_health_report(_facts(spark, d), P)
+    return risk.risk_health_report(_facts(spark, d), P, _written_figures(spark, d))
 
 
 def watch_list(spark: SparkSession, d: str) -> DataFrame:
@@ -488,7 +500,7 @@ def wip_leaders(spark: SparkSession, d: str) -> DataFrame:
 
 
 def grade_shares(spark: SparkSession, d: str) -> DataFrame:
-    return reports.grade_shares(risk.grade_distribution(risk.client_grading(_facts(spark, d), P), P))
+    return reports.grade_shares(risk.grade_distribution(risk.client_grading(None, P, _written_figures(spark, d)), P))
 
 
 def forecast_series(spark: SparkSession, d: str) -> DataFrame:

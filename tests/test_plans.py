@@ -6,11 +6,14 @@ import pytest
 
 from ledgerlens import jobs
 
-# Jobs that write files, write an intermediate table they read several times, or
-# run the change stream start Spark jobs by design.
-WRITING = {"wip_by_project", "wip_health_report", "wip_action_items", "wip_leaders", "client_cohorts",
-           "cohort_summary",
-           "ledger_ingest", "clean_ledger", "mark_overdue", "remove_invoices", "quarantine_invalid_invoices",
+# Jobs that write an intermediate table they read several times: building their
+# plan runs that write, and the rest of the plan reads the written table.
+INTERMEDIATE = {"wip_by_project", "wip_health_report", "wip_action_items", "wip_leaders", "client_cohorts",
+                "cohort_summary", "client_grades", "grade_distribution", "portfolio_grade", "risk_health_report",
+                "grade_shares"}
+
+# Jobs that write files or run the change stream start Spark jobs by design.
+WRITING = INTERMEDIATE | {"ledger_ingest", "clean_ledger", "mark_overdue", "remove_invoices", "quarantine_invalid_invoices",
            "write_ar_snapshot", "write_risk_report", "write_wip_report", "write_executive_summary", "run_analysis",
            "admit_invoice_batches", "rejected_invoice_batches", "aging_after_changes", "executive_summary",
            "trend_insights", "recommendations", "dashboard_summary"}
@@ -40,5 +43,13 @@ def test_plan_is_built_without_jobs_and_without_python(spark, small, name):
     assert "PythonUDF" not in plan and "EvalPython" not in plan
 
 
+@pytest.mark.parametrize("name", sorted(INTERMEDIATE))
+def test_intermediate_plans_have_no_python(spark, small, name):
+    df = getattr(jobs, name)(spark, small)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PythonUDF" not in plan and "EvalPython" not in plan
+    assert "Scan parquet" in plan
+
+
 def test_read_only_list_covers_the_reports():
     assert len(READ_ONLY) > 50
