@@ -65,6 +65,16 @@ def _written_figures(spark: SparkSession, d: str) -> DataFrame:
     return _written(spark, risk.client_figures(_facts(spark, d)), "client_figures")
 
 
+def _written_periods(spark: SparkSession, d: str, grain: str) -> DataFrame:
+    """Invoice totals per month or quarter written once, for the forecasts.
+
+    A forecast reads the period series three times (fit, history rows and
+    the one-row fit attached to them); the written series has one row per
+    period, so the invoices are deduplicated and joined in one pass.
+    """
+    return _written(spark, trends.period_totals(_facts(spark, d), grain), f"{grain}_totals")
+
+
 def _rollup(spark: SparkSession, d: str) -> DataFrame:
     return facts.wip_rollup(_ledger(spark, d), AS_OF)
 
@@ -396,11 +406,11 @@ def moving_average_quarterly(spark: SparkSession, d: str) -> DataFrame:
 
 
 def forecast_quarterly(spark: SparkSession, d: str) -> DataFrame:
-    return trends.forecast(_facts(spark, d), "quarter", policy=P)
+    return trends.forecast(None, "quarter", policy=P, totals=_written_periods(spark, d, "quarter"))
 
 
 def forecast_monthly(spark: SparkSession, d: str) -> DataFrame:
-    return trends.forecast(_facts(spark, d), "month", policy=P)
+    return trends.forecast(None, "month", policy=P, totals=_written_periods(spark, d, "month"))
 
 
 def forecast_monthly_by_sector(spark: SparkSession, d: str) -> DataFrame:
@@ -504,7 +514,8 @@ def grade_shares(spark: SparkSession, d: str) -> DataFrame:
 
 
 def forecast_series(spark: SparkSession, d: str) -> DataFrame:
-    return reports.forecast_series(trends.forecast(_facts(spark, d), "month", policy=P))
+    return reports.forecast_series(trends.forecast(None, "month", policy=P,
+                                                   totals=_written_periods(spark, d, "month")))
 
 
 def dashboard_summary(spark: SparkSession, d: str) -> DataFrame:

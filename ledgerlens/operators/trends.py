@@ -59,16 +59,18 @@ def moving_average(facts: DataFrame, grain: str = "month", window: int | None =
             .select(*by, "period", "total_amount", "invoice_count", "moving_avg", "trend"))
 
 
-def forecast(facts: DataFrame, grain: str = "quarter", horizon: int | None = None,
+def forecast(facts: DataFrame | None, grain: str = "quarter", horizon: int | None = None,
              widening: float | None = None, policy: Policy = DEFAULT_POLICY,
-             by: list[str] | None = None, history: bool = True) -> DataFrame:
+             by: list[str] | None = None, history: bool = True, totals: DataFrame | None = None) -> DataFrame:
     """Least-squares line through the period totals, extended ``horizon`` periods.
 
     History rows (``type`` Historical) carry the totals with equal bounds. With
     at least three periods, forecast row k has the line's value at n-1+k and a
     half-width of the population standard deviation x (1 + widening (k-1)) x
     ``band_scale``; value and bounds are then floored at 0. ``r_squared`` is
-    NULL for a constant series or fewer than three periods.
+    NULL for a constant series or fewer than three periods. ``totals``, the
+    output of :func:`period_totals` for the same grain already computed (for
+    instance written once), replaces ``facts``.
     """
     by = by or []
     quarterly = grain == "quarter"
@@ -76,7 +78,8 @@ def forecast(facts: DataFrame, grain: str = "quarter", horizon: int | None = Non
     widen = (policy.quarterly_widening if quarterly else policy.monthly_widening) if widening is None else widening
     if h < 1:
         raise ValueError("horizon must be at least 1")
-    series = (period_totals(facts, grain, by)
+    totals = period_totals(facts, grain, by) if totals is None else totals
+    series = (totals
               .withColumn("x", (F.row_number().over(Window.partitionBy(*by).orderBy("period")) - 1).cast("int"))
               .withColumn("y", F.col("total_amount").cast("double")))
     fit = series.groupBy(*by).agg(

@@ -10,7 +10,7 @@ from ledgerlens import jobs
 # plan runs that write, and the rest of the plan reads the written table.
 INTERMEDIATE = {"wip_by_project", "wip_health_report", "wip_action_items", "wip_leaders", "client_cohorts",
                 "cohort_summary", "client_grades", "grade_distribution", "portfolio_grade", "risk_health_report",
-                "grade_shares"}
+                "grade_shares", "forecast_quarterly", "forecast_monthly", "forecast_series"}
 
 # Jobs that write files or run the change stream start Spark jobs by design.
 WRITING = INTERMEDIATE | {"ledger_ingest", "clean_ledger", "mark_overdue", "remove_invoices", "quarantine_invalid_invoices",
@@ -52,4 +52,8 @@ def test_intermediate_plans_have_no_python(spark, small, name):
 
 
 def test_read_only_list_covers_the_reports():
-    assert len(READ_ONLY) > 50
+    public = {name for name, fn in vars(jobs).items()
+              if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == jobs.__name__}
+    assert WRITING <= public
+    assert set(READ_ONLY) == public - WRITING - {"invoice_changes"}
+    assert len(READ_ONLY) > 40
