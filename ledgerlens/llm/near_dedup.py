@@ -198,11 +198,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = (shared.select("bucket", "id").join(joined, "id", "left")
               .select("bucket", "id", F.coalesce("component", "id").alias("component")))
     split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    open_members = written(placed.join(split.select("bucket"), "bucket").join(sketches, "id"), "open_buckets")
+    open_members = placed.join(split.select("bucket"), "bucket")
+    open_members = written(open_members.join(sketches, "id").join(members.select("id", "bands"), "id"), "open_buckets")
     x, y = open_members.alias("x"), open_members.alias("y")
+    # A pair counts in the first of the buckets that both are in.
+    first = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.bucket")
     across = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component"))
-                     & similar)
-              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+                     & similar & first)
+              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
     more = confirmed(written(across, "open_pairs").join(near_hub, ["a", "b"], "left_anti"))
     found = written(components(links.unionByName(more)), "components")
 
