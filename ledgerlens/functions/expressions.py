@@ -109,7 +109,7 @@ def dollars(x: Column) -> Column:
 def compact_currency(x: Column) -> Column:
     """Label an amount by its size: ``$1.2B``, ``$3.4M``, ``$12K`` or ``$12``.
 
-    The scaled value is rounded half to even on its exact decimal value; a
+    The amount itself is rounded half to even, once, at the last digit shown; a
     negative amount puts its minus sign after the ``$``.
     """
     d = x.cast("decimal(38,2)")
@@ -117,7 +117,8 @@ def compact_currency(x: Column) -> Column:
     sign = F.when(d < 0, F.lit("-")).otherwise(F.lit(""))
 
     def scaled(div: int, digits: int, suffix: str) -> Column:
-        v = F.bround((a / F.lit(div)).cast("decimal(38,6)"), digits)
+        shown = len(str(div)) - 1 - digits
+        v = (F.bround(a, -shown) / F.lit(div)).cast(f"decimal(30,{digits})")
         return F.concat(F.lit("$"), sign, v.cast("string"), F.lit(suffix))
 
     return (F.when(x.isNull(), F.lit(None))
@@ -146,7 +147,12 @@ def zero_money() -> Column:
 
 def sum_money(x: Column) -> Column:
     """Sum of a money column, 0 when there is nothing to add."""
-    return F.coalesce(F.sum(x), zero_money())
+    return F.coalesce(total_money(x), zero_money())
+
+
+def total_money(x: Column | str) -> Column:
+    """Sum of a money column or of such sums, NULL when there is nothing to add; always decimal(28,2)."""
+    return F.sum(x).cast("decimal(28,2)")
 
 
 def attach(df, one_row):

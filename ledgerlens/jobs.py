@@ -9,6 +9,7 @@ the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import logging
 import os
 from datetime import datetime
 
@@ -21,7 +22,7 @@ from ledgerlens.operators import audit, cleaning, facts, receivables, risk, summ
 from ledgerlens.plans import batch, reports, sinks
 from ledgerlens.policy import DEFAULT_POLICY, EXTRACT_DATE
 from ledgerlens.session import fresh_dir
-from ledgerlens.sources.ledger import Ledger, copies_once, load_ledger, read_invoice_changes
+from ledgerlens.sources.ledger import Ledger, copies_once, load_ledger
 from ledgerlens.streaming import admission
 
 AS_OF = EXTRACT_DATE
@@ -129,7 +130,9 @@ def quality_profile(spark: SparkSession, d: str) -> DataFrame:
 def mark_overdue(spark: SparkSession, d: str) -> DataFrame:
     """Write the new invoice snapshot (changed rows stamped with the run time) and report each invoice."""
     inv = copies_once(_ledger(spark, d).invoices, "invoices")
-    audit.write_overdue_snapshot(inv, fresh_dir(spark, "invoices_overdue_marked"), AS_OF, datetime.now())
+    path = fresh_dir(spark, "invoices_overdue_marked")
+    changed = audit.write_overdue_snapshot(inv, path, AS_OF, datetime.now())
+    logging.getLogger(__name__).info("%d invoices marked overdue in %s", changed, path)
     return audit.mark_overdue(inv, AS_OF).select("invoice_id", "old_status", F.col("status").alias("new_status"),
                                                  "changed")
 
@@ -530,17 +533,32 @@ def run_analysis(spark: SparkSession, d: str) -> DataFrame:
 
 # Change stream ---------------------------------------------------------------
 
-def _landed(spark: SparkSession, d: str, on_epoch=None) -> tuple[DataFrame, str]:
-    state = fresh_dir(spark, "invoice_admission")
-    q = admission.land_changes(spark, d, state, on_epoch=on_epoch, file_pattern="invoice_changes.parquet")
+def _landed(spark: SparkSession, d: str, on_epoch=None, state: str | None = None) -> tuple[DataFrame, str]:
+    """Land the feed's new changes in the log of the state folder, a new one unless given.
+
+    The feed is one file or a folder of part files; a pattern matches both, where a stream
+    takes no single file.
+    """
+    state = state or fresh_dir(spark, "invoice_admission")
+    q = admission.land_changes(spark, f"{d}/invoice_changes.parque[t]", state, on_epoch=on_epoch)
     q.awaitTermination()
     return admission.read_log(spark, state), state
 
 
-def admit_invoice_batches(spark: SparkSession, d: str) -> DataFrame:
-    log, _ = _landed(spark, d)
+def admit_invoice_batches(spark: SparkSession, d: str, state: str | None = None) -> DataFrame:
+    """Apply the change feed to the invoices; returns the merged table as stored.
+
+    The state folder keeps the log of changes and the stream's progress: with the same folder a
+    later run reads only what is new. Each run stores the merged invoices and the rejected batches
+    under a new folder in it.
+    """
+    log, state = _landed(spark, d, state=state)
     ledger = _ledger(spark, d)
-    return admission.merge_changes(ledger.invoices, log, ledger.projects, AS_OF)
+    out = os.path.join(state, "runs", datetime.now().strftime("%Y%m%d_%H%M%S_%f"))
+    admission.rejected_batches(log, ledger.projects).write.parquet(os.path.join(out, "rejected_batches"))
+    merged = admission.merge_changes(ledger.invoices, log, ledger.projects, AS_OF)
+    merged.write.parquet(os.path.join(out, "invoices"))
+    return spark.read.schema(merged.schema).parquet(os.path.join(out, "invoices"))
 
 
 def rejected_invoice_batches(spark: SparkSession, d: str) -> DataFrame:
@@ -572,7 +590,3 @@ def aging_after_changes(spark: SparkSession, d: str) -> DataFrame:
     _, state = _landed(spark, d, on_epoch=refresh)
     return receivables.bucket_summary(admission.latest_totals(spark, state), P).select(
         "aging_bucket", "invoice_count", "total_amount", "percentage")
-
-
-def invoice_changes(spark: SparkSession, d: str) -> DataFrame:
-    return read_invoice_changes(spark, os.path.join(d, "invoice_changes.parquet"))

@@ -190,10 +190,11 @@ def remove_invoices(invoices: DataFrame, work: DataFrame, removed_ids: DataFrame
     """
     ids = removed_ids.select(F.col("invoice_id").alias("removed_id")).distinct()
     kept = invoices.join(ids, invoices["invoice_id"] == ids["removed_id"], "left_anti")
-    flagged = work.join(ids, work["invoice_id"] == ids["removed_id"], "left")
-    cleared = (flagged.withColumn("invoice_id", F.when(F.col("removed_id").isNull(), F.col("invoice_id")))
-               .drop("removed_id"))
-    return kept, cleared.select(*work.columns)
+    # Most entries name no invoice; only the others take part in the join.
+    naming = work.filter(F.col("invoice_id").isNotNull())
+    flagged = naming.join(ids, naming["invoice_id"] == ids["removed_id"], "left")
+    cleared = flagged.withColumn("invoice_id", F.when(F.col("removed_id").isNull(), F.col("invoice_id")))
+    return kept, cleared.select(*work.columns).unionByName(work.filter(F.col("invoice_id").isNull()))
 
 
 def quarantine_flags(ledger: Ledger, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.expressions import (
     aging_bucket, days_since, month_label, quarter_label, round_even, tidy_title, tidy_upper,
 )
+from ledgerlens.operators.facts import invoice_facts
 from ledgerlens.policy import DEFAULT_POLICY, EXTRACT_DATE, Policy
 from ledgerlens.sources.ledger import Ledger, copies_once
 from ledgerlens.sources.schemas import COPY_KEYS
@@ -52,8 +53,9 @@ def clean_work(work: DataFrame, as_of: date = EXTRACT_DATE) -> DataFrame:
 
 
 def clean_ledger(ledger: Ledger, as_of: date = EXTRACT_DATE) -> Ledger:
-    """Every table through its cleaner. Invoices keep their own columns; status is tidied."""
-    invoices = copies_once(ledger.invoices, "invoices").withColumn("status", tidy_title(F.col("status")))
+    """Every table through its cleaner. Invoices without a known client and project have no facts to
+    clean by and are left out, as in every report."""
+    invoices = clean_invoices(invoice_facts(ledger, as_of))
     return Ledger(clean_clients(ledger.clients), clean_projects(ledger.projects), invoices,
                   clean_work(ledger.work, as_of))
 

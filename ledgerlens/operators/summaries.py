@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import attach, band, days_since, money_text, status_is, sum_money, tidy_title
+from ledgerlens.functions.expressions import attach, band, days_since, money_text, status_is, sum_money, total_money, tidy_title
 from ledgerlens.operators.facts import tidy_title_sql
 from ledgerlens.policy import EXTRACT_DATE
 from ledgerlens.sources.ledger import Ledger, copies_once
@@ -66,16 +66,16 @@ def aging_five_band(invoices: DataFrame, as_of: date = EXTRACT_DATE) -> DataFram
     return (copies_once(invoices, "invoices")
             .filter(tidy_title(F.col("status")).isin("Pending", "Overdue", "Partial"))
             .groupBy(label.alias("aging_bucket"))
-            .agg(F.count("*").alias("invoice_count"), F.sum("invoice_amount").alias("total_amount")))
+            .agg(F.count("*").alias("invoice_count"), total_money("invoice_amount").alias("total_amount")))
 
 
 def top_wip_projects(ledger: Ledger, n: int = 10) -> DataFrame:
     """The ``n`` (project name, sector) pairs with most unbilled value; a NULL sum ranks last."""
     projects = ledger.projects.select("project_id", "project_name", "sector")
     per_project = (copies_once(ledger.work, "unbilled_work").filter(F.col("is_billed") == F.lit(False))
-                   .groupBy("project_id").agg(F.sum("estimated_value").alias("v")))
+                   .groupBy("project_id").agg(total_money("estimated_value").alias("v")))
     per_pair = (per_project.join(projects, "project_id")
-                .groupBy("project_name", "sector").agg(F.sum("v").alias("unbilled_value")))
+                .groupBy("project_name", "sector").agg(total_money("v").alias("unbilled_value")))
     order = [F.col("unbilled_value").desc_nulls_last(), F.col("project_name").asc_nulls_last(),
              F.col("sector").asc_nulls_last()]
     top = per_pair.orderBy(*order).limit(n)

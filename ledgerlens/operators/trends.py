@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import attach, band, clip, month_label, quarter_label, sum_money
+from ledgerlens.functions.expressions import attach, band, clip, month_label, quarter_label, sum_money, total_money
 from ledgerlens.functions.quantiles import approx_quantile, exact_quantile
 from ledgerlens.operators.facts import INVOICE_FACTS_CTE, tidy_title_sql
 from ledgerlens.policy import DEFAULT_POLICY, Policy
@@ -115,7 +115,7 @@ def forecast(facts: DataFrame | None, grain: str = "quarter", horizon: int | Non
 def client_profiles(facts: DataFrame) -> DataFrame:
     """Per client name over all invoices: value, mean amount, count, mean variance (0 if none), mean days overdue."""
     return (facts.filter(F.col("client_name").isNotNull()).groupBy("client_name")
-            .agg(F.sum("invoice_amount").alias("total_value"),
+            .agg(total_money("invoice_amount").alias("total_value"),
                  F.avg(F.col("invoice_amount").cast("double")).alias("avg_amount"),
                  F.count("*").alias("invoice_count"),
                  F.coalesce(F.avg("payment_variance"), F.lit(0.0)).alias("avg_variance"),
@@ -144,7 +144,7 @@ def cohort_summary(cohorts: DataFrame) -> DataFrame:
     """Per cohort: clients, total value and unweighted mean of client variances."""
     return cohorts.groupBy("cohort").agg(
         F.count("*").alias("client_count"),
-        F.sum("total_value").alias("total_value"),
+        total_money("total_value").alias("total_value"),
         F.avg("avg_variance").alias("avg_variance"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import attach, round_even, safe_ratio, sum_money, zero_money
+from ledgerlens.functions.expressions import attach, round_even, safe_ratio, sum_money, total_money, zero_money
 from ledgerlens.functions.quantiles import approx_quantile, exact_quantile
 from ledgerlens.operators.facts import INVOICE_FACTS_CTE, WIP_ROLLUP_CTE
 from ledgerlens.policy import DEFAULT_POLICY, Policy
@@ -46,11 +46,11 @@ def leakage_by_project(rollup: DataFrame, facts: DataFrame | None) -> DataFrame:
     Projects sharing a name merge. The share is unrounded, 0 unless the total is positive.
     """
     unbilled = (rollup.filter(F.col("project_name").isNotNull())
-                .groupBy("project_name").agg(F.sum("unbilled_value").alias("unbilled_value")))
+                .groupBy("project_name").agg(total_money("unbilled_value").alias("unbilled_value")))
     if facts is None:
         joined = unbilled.withColumn("invoiced_value", zero_money())
     else:
-        invoiced = facts.groupBy("project_name").agg(F.sum("invoice_amount").alias("invoiced_value"))
+        invoiced = facts.groupBy("project_name").agg(total_money("invoice_amount").alias("invoiced_value"))
         joined = (unbilled.join(invoiced, "project_name", "left")
                   .withColumn("invoiced_value", F.coalesce(F.col("invoiced_value"), zero_money())))
     total = (F.col("unbilled_value") + F.col("invoiced_value")).cast("decimal(28,2)")
@@ -78,7 +78,7 @@ def stale_wip_entries(work_facts: DataFrame, policy: Policy = DEFAULT_POLICY, da
 
 def _per_name(rollup: DataFrame) -> DataFrame:
     return (rollup.filter(F.col("project_name").isNotNull())
-            .groupBy("project_name").agg(F.sum("unbilled_value").alias("unbilled_value")))
+            .groupBy("project_name").agg(total_money("unbilled_value").alias("unbilled_value")))
 
 
 def wip_by_project(rollup: DataFrame, policy: Policy = DEFAULT_POLICY, approximate: bool = False) -> DataFrame:
@@ -102,7 +102,7 @@ def wip_by_project(rollup: DataFrame, policy: Policy = DEFAULT_POLICY, approxima
 def wip_by_sector(rollup: DataFrame) -> DataFrame:
     """Work value per sector (as stored), distinct project names and share of the total."""
     per_sector = rollup.groupBy("sector").agg(
-        F.sum("unbilled_value").alias("unbilled_value"),
+        total_money("unbilled_value").alias("unbilled_value"),
         F.count_distinct("project_name").alias("project_count"))
     total = rollup.agg(sum_money(F.col("unbilled_value")).alias("total"))
     return (attach(per_sector, total)
@@ -116,7 +116,7 @@ def wip_by_region(work_facts_unbilled: DataFrame, policy: Policy = DEFAULT_POLIC
 
     return (work_facts_unbilled.withColumn("region", tidy_upper(F.col("region")))
             .groupBy("region").agg(
-                F.sum("estimated_value").alias("unbilled_value"),
+                total_money("estimated_value").alias("unbilled_value"),
                 F.count("*").alias("entry_count"),
                 F.count_distinct("project_id").alias("project_count"),
                 sum_money(F.when(F.col("days_since_logged") > policy.stale_days, F.col("estimated_value")))

@@ -30,11 +30,11 @@ class Policy:
     grade_letters: tuple[str, ...] = ("A", "B", "C", "D", "F")
     # Description of each grade, as the grading reports print it.
     grade_descriptions: dict = field(default_factory=lambda: {
-        "A": "Excellent - Consistent early/on-time payments",
-        "B": "Good - Minor delays, low risk",
-        "C": "Watch - Moderate delays, needs monitoring",
-        "D": "At Risk - Significant delays, escalation needed",
-        "F": "Default Risk - Chronic late payments, collection action required",
+        "A": "Pays within ten days of the agreed term",
+        "B": "Pays up to twenty days after term",
+        "C": "Pays weeks after term; follow new invoices",
+        "D": "Pays more than forty days after term; talk to the client's management",
+        "F": "Pays more than two months after term, if at all; collect",
     })
     # Portfolio points per grade; any other grade counts as 2.
     grade_points: dict = field(default_factory=lambda: {"A": 0, "B": 1, "C": 2, "D": 3, "F": 4})

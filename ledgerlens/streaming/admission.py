@@ -39,13 +39,11 @@ def log_path(state_dir: str) -> str:
 
 def land_changes(spark: SparkSession, changes_path: str, state_dir: str,
                  on_epoch: Callable[[SparkSession, str, int], None] | None = None,
-                 available_now: bool = True, processing_time: str | None = None,
-                 file_pattern: str | None = None):
+                 available_now: bool = True, processing_time: str | None = None):
     """Start the stream that lands change rows in the log; returns the streaming query.
 
-    ``changes_path`` is the folder the feed's Parquet files arrive in;
-    ``file_pattern`` (a glob on file names) picks the feed's files when the
-    folder holds other files too.
+    ``changes_path`` is the folder the feed's Parquet files arrive in, or a
+    glob pattern that matches it or a single file.
 
     ``on_epoch(spark, state_dir, epoch_id)`` runs after each landed
     micro-batch, to refresh results that must stay current.
@@ -56,10 +54,7 @@ def land_changes(spark: SparkSession, changes_path: str, state_dir: str,
         if on_epoch is not None:
             on_epoch(micro.sparkSession, state_dir, epoch_id)
 
-    reader = spark.readStream.schema(INVOICE_CHANGES)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    writer = (reader.parquet(changes_path)
+    writer = (spark.readStream.schema(INVOICE_CHANGES).parquet(changes_path)
               .writeStream.foreachBatch(land)
               .option("checkpointLocation", os.path.join(state_dir, "checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "5 minutes")

@@ -120,3 +120,24 @@ def test_bucket_totals_kept_current_match_a_full_recompute(spark):
         full = totals_of(admission.merge_changes(ledger.invoices, admission.read_log(spark, state),
                                                  ledger.projects, AS_OF)).first().asDict()
         assert kept == full
+
+
+def test_feed_as_a_folder_equals_a_file_and_a_run_resumes(spark, data_dir, tmp_path):
+    """The job reads a feed of part files like a single file, and a second run with its state adds only new parts."""
+    from ledgerlens import jobs
+
+    source = os.path.join(data_dir, "sf0.001")
+    for name in ("client_accounts", "projects", "invoices", "unbilled_work"):
+        os.symlink(os.path.join(source, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    changes = spark.read.parquet(os.path.join(source, "invoice_changes.parquet"))
+    feed, state = str(tmp_path / "invoice_changes.parquet"), str(tmp_path / "state")
+    first = changes.filter("batch_id % 2 = 0")
+    first.repartition(3).write.parquet(feed)
+    jobs.admit_invoice_batches(spark, str(tmp_path), state=state).count()
+    changes.filter("batch_id % 2 = 1").write.mode("append").parquet(feed)
+    resumed = jobs.admit_invoice_batches(spark, str(tmp_path), state=state)
+    whole = jobs.admit_invoice_batches(spark, source)
+    assert resumed.exceptAll(whole).count() == whole.exceptAll(resumed).count() == 0
+    runs = os.path.join(state, "runs")
+    last = os.path.join(runs, max(os.listdir(runs)), "rejected_batches")
+    assert spark.read.parquet(last).count() == jobs.rejected_invoice_batches(spark, source).count()

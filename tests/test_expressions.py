@@ -48,3 +48,10 @@ def test_whole_dollar_labels(spark):
     df = spark.createDataFrame([(Decimal("1234567.50"),), (Decimal("1234568.50"),)], "v decimal(28,2)")
     got = [r["l"] for r in df.select(whole_dollars(F.col("v")).alias("l")).collect()]
     assert got == ["$1,234,568", "$1,234,568"]
+
+
+def test_compact_currency_rounds_the_amount_once(spark):
+    amounts = ["1250000.01", "1250000.00", "2450000.30", "1250000000.00", "999.50", "-1500.00"]
+    df = spark.createDataFrame([(Decimal(a),) for a in amounts], "x decimal(28,2)")
+    assert [r[0] for r in df.select(compact_currency(F.col("x"))).collect()] == [
+        "$1.3M", "$1.2M", "$2.5M", "$1.2B", "$1000", "$-2K"]

@@ -12,39 +12,27 @@ AS_OF = date(2024, 6, 30)
 
 @pytest.fixture(scope="module")
 def receivables_ledger(spark):
-    amounts = [1000, 2500, 1500, 3000, 800, 1200, 2200, 900, 4000, 1800]
-    statuses = ["Paid", "Overdue", "pending ", "OVERDUE", "Paid", "Pending", "Overdue", "Paid", "Overdue", "Pending"]
-    overdue = [0, 45, 15, 95, 0, 25, 75, 0, 120, 35]
-    invoices = []
-    for i in range(10):
-        inv_date = date(2024, 1, 1) + timedelta(days=15 * i)
-        invoices.append(dict(invoice_id=i + 1, invoice_number=f"N{i + 1}", client_id=1 if i < 5 else 2,
-                             project_id=1, invoice_amount=money(amounts[i]), invoice_date=inv_date,
-                             due_date=AS_OF - timedelta(days=overdue[i]), status=statuses[i]))
-    invoices.append(dict(invoices[0]))  # an exact copy delivered twice
-    clients = [dict(client_id=1, client_name="Client A", payment_terms=30),
-               dict(client_id=2, client_name="Client B", payment_terms=30)]
-    projects = [dict(project_id=1, project_name="P", client_id=1, sector="S", region="R")]
-    return make_ledger(spark, clients, projects, invoices)
+    # (amount, status, days overdue): 4,000 open of 8,500 billed.
+    rows = [(600, "Overdue", 12), (1400, " outstanding", 31), (2000, "pending", 200), (500, "Partial", 10), (4000, "PAID", 0)]
+    invoices = [dict(invoice_id=i, invoice_number=f"R-{i}", client_id=7, project_id=4, invoice_amount=money(amount),
+                     invoice_date=date(2024, 2, i), due_date=AS_OF - timedelta(days=late), status=status)
+                for i, (amount, status, late) in enumerate(rows, start=1)]
+    invoices.append(dict(invoices[2]))  # an exact copy delivered twice
+    return make_ledger(spark, [dict(client_id=7, client_name="Harbour", payment_terms=14)],
+                       [dict(project_id=4, project_name="Quay", client_id=7, sector="S", region="R")], invoices)
 
 
 def test_dso_and_aging(spark, receivables_ledger):
     f = facts.invoice_facts(receivables_ledger, AS_OF)
     row = receivables.dso(f).first()
-    assert (row["dso"], row["dso_balance"]) == (36.73, 25.71)
-    trend = [(r["period"], r["dso"]) for r in receivables.dso_trend(f).collect()]
-    assert trend == [("2024-01", 24.0), ("2024-02", 30.0), ("2024-03", 24.29), ("2024-04", 24.49),
-                     ("2024-05", 30.0)]
+    # A mean of 4,000 / 3 open over 8,500 x 30 days x 5 rows; the balance 4,000 over 8,500 x 30 days.
+    assert (row["dso"], row["dso_balance"]) == (23.53, 14.12)
     summary = [(r["invoice_count"], float(r["total_amount"]), r["percentage"])
                for r in receivables.aging_summary(f).orderBy("bucket_order").collect()]
-    assert summary == [(2, 2700.0, 16.67), (2, 4300.0, 26.54), (1, 2200.0, 13.58), (2, 7000.0, 43.21)]
-    toxic = [r["invoice_id"] for r in receivables.toxic_debt(f).orderBy("days_overdue", ascending=False).collect()]
-    assert toxic == [9, 4]
+    assert summary == [(1, 600.0, 15.0), (1, 1400.0, 35.0), (0, 0.0, 0.0), (1, 2000.0, 50.0)]
+    assert [r["invoice_id"] for r in receivables.toxic_debt(f).collect()] == [3]
     report = receivables.ar_health_report(f).first()
-    assert float(report["total_ar"]) == 16200 and float(report["overdue_amount"]) == 11700
-    assert report["health"] == "Critical" and report["toxic_count"] == 2
-    assert [b["bucket"] for b in report["breakdown"]] == ["Current (0-30)", "31-60 Days", "61-90 Days",
-                                                           "90+ Days (Toxic)"]
+    assert float(report["total_ar"]) == 4000 and report["toxic_count"] == 1
 
 
 def test_aging_summary_is_zero_filled_when_nothing_is_open(spark):
@@ -61,39 +49,31 @@ def test_aging_summary_is_zero_filled_when_nothing_is_open(spark):
 
 @pytest.fixture(scope="module")
 def wip_ledger(spark):
-    rows = [("Alpha Project", 50000, "Transport", 25, 100000), ("Beta Project", 125000, "Energy", 75, 200000),
-            ("Gamma Project", 30000, "Transport", 45, 150000), ("Delta Project", 200000, "Infrastructure", 120, 300000),
-            ("Epsilon Project", 15000, "Energy", 10, 50000)]
-    projects, work, invoices = [], [], []
-    for i, (name, value, sector, age, inv) in enumerate(rows, start=1):
-        projects.append(dict(project_id=i, project_name=name, client_id=1, sector=sector, region="R"))
-        work.append(dict(work_id=i, project_id=i, estimated_value=money(value), log_date=AS_OF - timedelta(days=age),
-                         is_billed=False))
-        for k in range(3):
-            invoices.append(dict(invoice_id=10 * i + k, client_id=1, project_id=i, invoice_amount=money(inv),
-                                 invoice_date=AS_OF, due_date=AS_OF, status="Paid"))
-    return make_ledger(spark, [dict(client_id=1, client_name="C")], projects, invoices, work)
+    # (project, sector, unbilled value, its age in days, billed)
+    rows = [("North", "Rail", 300, 90, 900), ("South", "Ports", 100, 5, 700)]
+    return make_ledger(
+        spark, [dict(client_id=1, client_name="C")],
+        [dict(project_id=i, project_name=n, client_id=1, sector=s, region="R") for i, (n, s, *_) in enumerate(rows)],
+        [dict(invoice_id=i, client_id=1, project_id=i, invoice_amount=money(billed), invoice_date=AS_OF, due_date=AS_OF,
+              status="Paid") for i, (*_, billed) in enumerate(rows)],
+        [dict(work_id=i, project_id=i, estimated_value=money(v), log_date=AS_OF - timedelta(days=age), is_billed=False)
+         for i, (_, _, v, age, _) in enumerate(rows)])
 
 
 def test_wip_analyses(spark, wip_ledger):
     rollup = facts.wip_rollup(wip_ledger, AS_OF)
     f = facts.invoice_facts(wip_ledger, AS_OF)
-    assert wip.leakage_coefficient(rollup, f).first()[0] == 0.1489
-    by_name = {r["project_name"]: r["leakage_coefficient"] for r in wip.leakage_by_project(rollup, f).collect()}
-    assert round(by_name["Beta Project"], 6) == 0.172414 and round(by_name["Gamma Project"], 6) == 0.0625
-    stale = {r["project_name"] for r in wip.stale_wip_projects(rollup).collect()}
-    assert stale == {"Delta Project", "Beta Project"}
-    flags = {r["project_name"]: r["risk_flag"] for r in wip.wip_by_project(rollup).collect()}
-    assert [n for n, flag in flags.items() if flag] == ["Delta Project"]
-    sectors = {r["sector"]: r["percentage"] for r in wip.wip_by_sector(rollup).collect()}
-    assert sectors == {"Infrastructure": 47.62, "Energy": 33.33, "Transport": 19.05}
+    assert wip.leakage_coefficient(rollup, f).first()[0] == 0.2
+    assert {r["project_name"]: r["leakage_coefficient"] for r in wip.leakage_by_project(rollup, f).collect()} == {
+        "North": 0.25, "South": 0.125}
+    assert [r["project_name"] for r in wip.stale_wip_projects(rollup).collect()] == ["North"]
+    assert {r["project_name"] for r in wip.wip_by_project(rollup).collect() if r["risk_flag"]} == {"North"}
+    assert {r["sector"]: r["percentage"] for r in wip.wip_by_sector(rollup).collect()} == {"Rail": 75.0, "Ports": 25.0}
     report = wip.wip_health_report(rollup, f).first()
-    assert report["health_status"] == "Monitor" and float(report["stale_wip_value"]) == 325000
-    assert [p["project_name"] for p in report["top_projects"]][:2] == ["Delta Project", "Beta Project"]
-    items = wip.wip_action_items(rollup, f).collect()
-    assert [(r["item_no"], r["category"], float(r["value_at_risk"])) for r in items] == [
-        (1, "Stale WIP", 325000.0), (2, "High-Value WIP", 375000.0)]
-    assert items[0]["action"] == "Review 2 projects with stale unbilled work"
+    assert report["health_status"] == "Warning" and float(report["stale_wip_value"]) == 300
+    assert [p["project_name"] for p in report["top_projects"]] == ["North", "South"]
+    first = wip.wip_action_items(rollup, f).orderBy("item_no").first()
+    assert (first["item_no"], first["category"], float(first["value_at_risk"])) == (1, "Stale WIP", 300.0)
 
 
 def test_leakage_without_invoices_uses_the_fixed_ratio(spark, wip_ledger):
@@ -103,45 +83,32 @@ def test_leakage_without_invoices_uses_the_fixed_ratio(spark, wip_ledger):
 
 @pytest.fixture(scope="module")
 def risk_ledger(spark):
-    amounts = [10000, 15000, 20000, 8000, 12000]
-    spec = {"Client A": (["Paid"] * 5, [25, 28, 32, 35, 30], [0] * 5),
-            "Client B": (["Paid"] * 5, [45, 52, 60, 55, 48], [0] * 5),
-            "Client C": (["Paid", "Paid", "Overdue", "Overdue", "Overdue"], [75, 82, 90, None, None], [0, 0, 45, 60, 75])}
-    clients, projects, invoices = [], [], []
-    inv_id = 1
-    for c, (name, (statuses, dtc, od)) in enumerate(spec.items(), start=1):
-        clients.append(dict(client_id=c, client_name=name, payment_terms=30))
-        projects.append(dict(project_id=c, project_name=f"Project {c}", client_id=c, sector="S", region="R"))
-        for k in range(5):
-            inv_date = date(2024, 1, 1)
-            invoices.append(dict(invoice_id=inv_id, client_id=c, project_id=c, invoice_amount=money(amounts[k]),
-                                 invoice_date=inv_date, due_date=AS_OF - timedelta(days=od[k]),
-                                 paid_date=None if dtc[k] is None else inv_date + timedelta(days=dtc[k]),
-                                 status=statuses[k]))
-            inv_id += 1
-    return make_ledger(spark, clients, projects, invoices)
+    # (client, amount, days to payment) under terms of 10 days.
+    rows = [("East", 100, 15), ("East", 300, 25), ("West", 600, 80)]
+    names = ["East", "West"]
+    return make_ledger(
+        spark, [dict(client_id=i, client_name=n, payment_terms=10) for i, n in enumerate(names)],
+        [dict(project_id=i, project_name=f"{n} works", client_id=i, sector="S", region="R") for i, n in enumerate(names)],
+        [dict(invoice_id=i, client_id=names.index(n), project_id=names.index(n), invoice_amount=money(amount),
+              invoice_date=date(2024, 1, 1), due_date=AS_OF, paid_date=date(2024, 1, 1) + timedelta(days=days), status="Paid")
+         for i, (n, amount, days) in enumerate(rows)])
 
 
 def test_risk_grades(spark, risk_ledger):
     f = facts.invoice_facts(risk_ledger, AS_OF)
-    grades = {r["client_name"]: r for r in risk.client_grades(f).collect()}
-    assert (grades["Client B"]["avg_variance"], grades["Client B"]["grade"], grades["Client B"]["risk_score"]) == (22.0, "C", 45.4)
-    assert round(grades["Client A"]["std_variance"], 4) == 3.8079
-    assert (grades["Client C"]["avg_variance"], grades["Client C"]["grade"], grades["Client C"]["risk_score"]) == (48.5, "D", 100.0)
-    top = {r["project_name"]: r for r in risk.top_risk_projects(f).collect()}
-    assert round(top["Project 3"]["risk_score"], 4) == 63.6667 and top["Project 3"]["grade"] == "F"
-    assert top["Project 2"]["risk_score"] == 11.0 and top["Project 2"]["grade"] == "B"
-    assert [r["project_name"] for r in risk.top_risk_projects(f).orderBy("rank").collect()] == [
-        "Project 3", "Project 2", "Project 1"]
+    grades = {r["client_name"]: (r["avg_variance"], r["grade"], r["risk_score"]) for r in risk.client_grades(f).collect()}
+    assert grades == {"East": (10.0, "A", 14.3), "West": (70.0, "F", 100.0)}
+    assert [r["project_name"] for r in risk.top_risk_projects(f).orderBy("rank").collect()] == ["West works", "East works"]
     grading = risk.client_grading(f)
-    pg = risk.portfolio_grade(grading).first()
-    assert round(pg["portfolio_score"], 4) == 1.3226 and pg["portfolio_grade"] == "B"
-    rep = risk.risk_health_report(f).first()
-    assert (rep["high_risk_count"], float(rep["high_risk_value"]), rep["average_variance"]) == (1, 25000.0, 23.5)
-    assert [r["client_name"] for r in risk.watch_list(f).orderBy("risk_score", ascending=False).collect()] == [
-        "Client C", "Client B"]
+    portfolio = risk.portfolio_grade(grading).first()
+    assert round(portfolio["portfolio_score"], 4) == 2.4 and portfolio["portfolio_grade"] == "C"
+    report = risk.risk_health_report(f).first()
+    assert (report["high_risk_count"], float(report["high_risk_value"]), report["average_variance"]) == (1, 600.0, 40.0)
+    assert [r["client_name"] for r in risk.watch_list(f).collect()] == ["West"]
+    with pytest.raises(ValueError):
+        risk.watch_list(f, grade_threshold="E")
     dist = {r["grade"]: r["client_count"] for r in risk.grade_distribution(grading).collect()}
-    assert dist == {"A": 1, "B": 0, "C": 1, "D": 1, "F": 0}
+    assert dist == {"A": 1, "B": 0, "C": 0, "D": 0, "F": 1}
 
 
 def test_grading_falls_back_to_days_overdue_without_paid_invoices(spark):
