@@ -123,7 +123,7 @@ def fit_voters(examples: DataFrame, vocabulary_size: int = 1024, most_examples:
                least_association: float = 15.0) -> Voters:
     """Fit on ``examples`` (id, text, label 0 or 1).
 
-    Term counts cover all examples. The ``vocabulary_size`` terms with the strongest association to a
+    Term counts cover all of ``examples``. The ``vocabulary_size`` terms with the strongest association to a
     label (log-likelihood ratio) are kept, and of the examples that use them a sample of at most
     ``most_examples``, chosen by a hash of the id, becomes the index. Both bound what the driver
     program and every worker hold. Without examples every score is one half.
@@ -216,10 +216,15 @@ def held_out(id_col: str):
     return F.crc32(F.col(id_col).cast("string")) % 4 == 2
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The examples to learn from: labelled documents that are not held out."""
-    return docs.join(labels.filter(~held_out("doc_id")).select("doc_id", "toxic"), "doc_id") \
-        .select(F.col("doc_id").alias("id"), "text", F.col("toxic").alias("label"))
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> DataFrame:
+    """The examples to learn from: labelled documents that are not held out.
+
+    ``most`` bounds the labels learnt from; of more, a sample by a hash of the id is taken. The bound
+    lets the labels go to the documents by broadcast, so that no text is shuffled.
+    """
+    chosen = (labels.filter(~held_out("doc_id") & F.col("toxic").isNotNull())
+              .select("doc_id", F.col("toxic").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return written(docs.join(F.broadcast(chosen), "doc_id").select(F.col("doc_id").alias("id"), "text", "label"), "examples")
 
 
 def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
