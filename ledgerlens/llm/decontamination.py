@@ -15,21 +15,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.common import LOWER, UPPER, lower_ascii, read_table, written
+from ledgerlens.llm.common import LOWER, UPPER, read_table, written
 
-# Digits, letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but digits and letters.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _words(text: Column | str) -> Column:
-    return F.coalesce(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    """Words in lower case. Splitting between them is many times faster than extracting them."""
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), BETWEEN_WORDS), "")
 
 
 def _windows(items: DataFrame, item_id: str, text: str, size: int) -> DataFrame:
     """Distinct windows: ``window`` (words joined by a blank), its words and the items that have it."""
-    words = items.select(F.col(item_id).cast("string").alias("item"),
-                         F.translate(F.array_join(_words(text), " "), UPPER, LOWER).alias("t"))
-    words = words.filter("t != ''").select("item", F.split("t", " ").alias("w"))
+    words = items.select(F.col(item_id).cast("string").alias("item"), _words(text).alias("w")).filter(F.size("w") > 0)
     starts = words.select("item", "w", F.explode(F.sequence(F.lit(1), F.greatest(F.size("w") - size + 1, F.lit(1))))
                           .alias("s"))
     return starts.select("item", F.slice("w", F.col("s"), F.lit(size)).alias("words")) \
@@ -55,7 +54,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
         return df if blocks == 1 else df.filter(F.pmod(F.xxhash64(key), F.lit(blocks)) == i)
 
     vocabulary = windows.select(F.explode("words").alias("word")).distinct()
-    spoken = texts.select(F.explode("w").alias("word")).select(lower_ascii(F.col("word")).alias("word"))
+    spoken = texts.select(F.explode("w").alias("word"))
     counts = reduce(DataFrame.unionByName, [
         spoken.join(F.broadcast(block(vocabulary, "word", i)), "word").groupBy("word").count() for i in range(blocks)])
     rarest = (windows.select("window", "words").dropDuplicates(["window"])
@@ -64,17 +63,17 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
               .groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("count", "word", "before")).alias("r")))
     # A window with a word that no document has can't occur.
     anchors = written(rarest.filter(F.size(F.split("window", " ")) == F.col("n"))
-                      .select("window", F.col("n").cast("int").alias("length"), "r.word", "r.before"), "rarest_words")
+                      .select("window", F.col("n").cast("int").alias("length"), F.col("r.word").alias("rarest"), "r.before"),
+                      "rarest_words")
 
-    places = texts.select("doc", "w", F.posexplode("w").alias("at", "spoken"))
+    places = texts.select("doc", "w", F.posexplode("w").alias("at", "word"))
     found = []
     for i in range(blocks):
         a = F.broadcast(block(anchors, "window", i))
         start = F.col("at") - F.col("before")
-        found.append(places.join(a, (lower_ascii(F.col("spoken")) == F.col("word"))
+        found.append(places.join(a, (F.col("word") == F.col("rarest"))
                                  & (start >= 0) & (start + F.col("length") <= F.size("w"))
-                                 & (F.translate(F.array_join(F.slice("w", F.greatest(start, F.lit(0)) + 1,
-                                                                     F.col("length")), " "), UPPER, LOWER)
+                                 & (F.array_join(F.slice("w", F.greatest(start, F.lit(0)) + 1, F.col("length")), " ")
                                     == F.col("window")))
                      .select("doc", start.alias("start"), "length", "window"))
     hits = written(reduce(DataFrame.unionByName, found), "benchmark_hits")
