@@ -207,7 +207,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      & similar & first)
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
     more = confirmed(written(across, "open_pairs").join(near_hub, ["a", "b"], "left_anti"))
-    found = written(components(links.unionByName(more)), "components")
+    # The first components stand for the links within them.
+    stars = joined.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    found = written(components(stars.unionByName(more)), "components")
 
     whole = classes.join(found.select(F.col("id").alias("class"), "component"), "class", "left") \
         .select("set_key", F.coalesce("component", "class").alias("component"))
