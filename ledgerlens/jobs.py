@@ -13,7 +13,6 @@ import logging
 import os
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,23 +149,15 @@ def remove_invoices(spark: SparkSession, d: str) -> DataFrame:
 
 
 def quarantine_invalid_invoices(spark: SparkSession, d: str) -> DataFrame:
-    """Write valid invoices and the quarantine (with reasons) to separate tables; return both as read back.
+    """Write valid invoices and the quarantine (with reasons) apart; return both as read back.
 
-    The flagged invoices are computed once and kept (memory, then disk) for
-    the two writes; the returned rows come from the written tables.
+    The flagged invoices are computed and written once: the folder ``valid=true`` is the table of
+    valid invoices, ``valid=false`` the quarantine.
     """
-    flagged = audit.quarantine_flags(_ledger(spark, d), P).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = audit.quarantine_flags(_ledger(spark, d), P)
     out = fresh_dir(spark, "quarantine")
-    valid_path, bad_path = os.path.join(out, "valid"), os.path.join(out, "quarantine")
-    try:
-        sinks.write_counted(flagged.filter("valid").drop("valid", "reasons"), valid_path)
-        sinks.write_counted(flagged.filter(~F.col("valid")).drop("valid"), bad_path)
-    finally:
-        flagged.unpersist()
-    good = spark.read.parquet(valid_path).select(
-        "invoice_id", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("reasons"))
-    bad = spark.read.parquet(bad_path).select("invoice_id", F.lit(False).alias("valid"), "reasons")
-    return good.unionByName(bad)
+    flagged.write.partitionBy("valid").parquet(out)
+    return spark.read.schema(flagged.schema).parquet(out).select("invoice_id", "valid", "reasons")
 
 
 def clean_invoices(spark: SparkSession, d: str) -> DataFrame:
@@ -346,10 +337,9 @@ def wip_by_sector(spark: SparkSession, d: str) -> DataFrame:
 
 def wip_by_region(spark: SparkSession, d: str) -> DataFrame:
     ledger = _ledger(spark, d)
-    projects = ledger.projects.select("project_id", "region")
-    entries = (facts.work_entries(ledger).filter(F.col("is_billed") == F.lit(False)).join(projects, "project_id")
+    entries = (facts.work_entries(ledger).filter(F.col("is_billed") == F.lit(False))
                .withColumn("days_since_logged", F.datediff(F.lit(AS_OF), F.col("log_date"))))
-    return wip.wip_by_region(entries, P)
+    return wip.wip_by_region(entries, ledger.projects, P)
 
 
 def wip_health_report(spark: SparkSession, d: str) -> DataFrame:

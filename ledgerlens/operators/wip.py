@@ -110,17 +110,22 @@ def wip_by_sector(rollup: DataFrame) -> DataFrame:
                     round_even(safe_ratio(F.col("unbilled_value"), F.col("total")) * 100, 2).alias("percentage")))
 
 
-def wip_by_region(work_facts_unbilled: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per tidied region: unbilled value, entries, distinct projects and value older than the stale limit."""
+def wip_by_region(unbilled: DataFrame, projects: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per tidied region: unbilled value, entries, distinct projects and value older than the stale limit.
+
+    Entries are summed per project before the join, so a project with very many entries joins as one row.
+    """
     from ledgerlens.functions.expressions import tidy_upper
 
-    return (work_facts_unbilled.withColumn("region", tidy_upper(F.col("region")))
+    stale = F.when(F.col("days_since_logged") > policy.stale_days, F.col("estimated_value"))
+    per_project = unbilled.groupBy("project_id").agg(
+        total_money("estimated_value").alias("value"), F.count("*").alias("entries"), sum_money(stale).alias("stale"))
+    return (per_project.join(projects.select("project_id", tidy_upper(F.col("region")).alias("region")), "project_id")
             .groupBy("region").agg(
-                total_money("estimated_value").alias("unbilled_value"),
-                F.count("*").alias("entry_count"),
+                total_money("value").alias("unbilled_value"),
+                F.sum("entries").alias("entry_count"),
                 F.count_distinct("project_id").alias("project_count"),
-                sum_money(F.when(F.col("days_since_logged") > policy.stale_days, F.col("estimated_value")))
-                .alias("stale_value")))
+                sum_money(F.col("stale")).alias("stale_value")))
 
 
 def _top_names(names: DataFrame, n: int) -> DataFrame:

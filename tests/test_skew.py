@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from conftest import make_ledger, money
-from ledgerlens.operators import facts, receivables, risk
+from ledgerlens.operators import facts, receivables, risk, wip
 
 AS_OF = date(2026, 1, 1)
 
@@ -70,3 +70,16 @@ def test_hot_keys_are_split_and_results_stay_whole(skewed_session):
 
     grades = {r["client_name"]: r["invoice_count"] for r in risk.client_grades(f).collect()}
     assert grades["C1"] == sum(1 for inv in invoices if inv["client_id"] == 1 and inv["status"] == "Paid")
+
+
+def test_a_hot_project_joins_its_region_as_one_row(spark):
+    unbilled = spark.createDataFrame([(1, money(5), 61 if i % 2 else 60) for i in range(600)] + [(2, money(7), 90), (2, None, 90),
+                                      (3, money(1), None), (None, money(9), 1), (4, money(9), 1)],
+                                     "project_id long, estimated_value decimal(15,2), days_since_logged int")
+    projects = spark.createDataFrame([(1, " north"), (2, "North"), (3, None)], "project_id long, region string")
+    result = wip.wip_by_region(unbilled, projects)
+    got = {r["region"]: (r["unbilled_value"], r["entry_count"], r["project_count"], r["stale_value"]) for r in result.collect()}
+    assert got == {"NORTH": (3007, 602, 2, 1507), None: (1, 1, 1, 0)}
+    # The join stands above the sum per project.
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate [project_id")
