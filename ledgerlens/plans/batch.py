@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import cleaning, facts, receivables, risk, trends, wip
 from ledgerlens.plans import reports, sinks
 from ledgerlens.policy import DEFAULT_POLICY, EXTRACT_DATE, Policy
-from ledgerlens.sources.ledger import Ledger, copies_once, load_ledger, read_table, table_path
+from ledgerlens.sources.ledger import Ledger, copies_once, read_table, table_path
 from ledgerlens.sources.schemas import LEDGER_SCHEMAS
 
 
@@ -86,7 +86,3 @@ def run_analysis(spark: SparkSession, ledger: Ledger, out_root: str, stamp: str,
         path = os.path.join(run_dir, name)
         manifest.append((name, path, sinks.write_counted(df, path)))
     return spark.createDataFrame(manifest, "output string, path string, rows bigint")
-
-
-def load(spark: SparkSession, ledger_dir: str) -> Ledger:
-    return load_ledger(spark, ledger_dir)
