@@ -20,9 +20,11 @@ MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 ADDRESS = rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?![\d]|\.\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+PHONE_START, PHONE_END = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]", r"\d{4}(?!\w)"
+PHONE = PHONE_START + PHONE_END
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
-PERSONAL = "|".join((MAIL, ADDRESS, DATE, PHONE, CARD))
+# The usual ways to write a card number; any other grouping may also be several numbers in a row.
+USUAL_CARD = r"^(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|62\d\d(?:[ -]\d{4}){3}[ -]\d{3}|\d{4}[ -]\d{6}[ -]\d{4,5})$"
 KINDS = ("mail", "address", "date", "phone", "card")
 # Dates from 1900 to 2099: 17 x 4297 days.
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)
@@ -68,8 +70,38 @@ def _refilled(form: Column, digits: Column) -> Column:
                        lambda s: s["text"])
 
 
+def card_numbers(text: Column) -> Column:
+    """Every valid card number in a text that starts and ends at a blank or another boundary, longest first.
+
+    Numbers in a row, like a card number and its expiry month, look like one long number, so each
+    part of the row is tested. The parts may overlap.
+    """
+    longest = F.regexp_extract_all(text, F.lit(f"(?=({CARD}))"), F.lit(1))
+    parts = F.flatten(F.transform(longest, lambda x: F.transform(
+        F.sequence(F.lit(1), F.size(F.split(x, " "))), lambda n: F.call_function("substring_index", x, F.lit(" "), n))))
+    valid = F.filter(F.array_distinct(parts), lambda x: x.rlike(f"^{CARD}$")
+                     & F.call_function("luhn_check", F.regexp_replace(x, r"\D", "")))
+    return F.reverse(F.array_sort(F.transform(valid, lambda x: F.struct(F.length(x).alias("n"), x.alias("card")))))["card"]
+
+
+def personal(cards: Column) -> Column:
+    """The pattern of all personal data in a text with these ``card_numbers``.
+
+    A card number in a usual form goes before a phone number that would take its first digits. One in
+    another grouping counts only if no other number is found in it.
+    """
+    def any_of(numbers: Column) -> Column:
+        return F.when(F.size(numbers) > 0, F.concat(F.lit("(?:"), F.array_join(numbers, "|"), F.lit(r")(?![\w-])"))) \
+            .otherwise("(?!)")
+
+    usual = F.filter(cards, lambda x: x.rlike(USUAL_CARD))
+    other = F.filter(cards, lambda x: ~x.rlike(f"{USUAL_CARD}|{DATE}|{PHONE}") & ~F.exists(usual, lambda u: x.contains(u)))
+    return F.concat(F.lit(f"{MAIL}|{ADDRESS}|{DATE}|(?<![\\w-])"), any_of(usual), F.lit(f"|{PHONE_START}(?!"), any_of(usual),
+                    F.lit(f"){PHONE_END}|(?<![\\w-])"), any_of(other), F.lit(r"(?!\.\d)"))
+
+
 def kind_of(found: Column) -> Column:
-    """Which of ``KINDS`` a match of ``PERSONAL`` is; NULL if it fails that kind's validation."""
+    """Which of ``KINDS`` a match of ``personal`` is; NULL if it fails that kind's validation."""
     digits = F.regexp_replace(found, r"\D", "")
     return (F.when(found.contains("@"), "mail")
             .when(found.rlike(rf"^{OCTET}(\.{OCTET}){{3}}$"), "address")
@@ -113,12 +145,14 @@ def pseudonymized(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: s
     """
     text = F.coalesce(text_col, F.lit(""))
     # Most texts have neither a digit nor an @, which is quick to see.
-    matches = F.when(text.rlike("[@0-9]"), F.regexp_extract_all(text, F.lit(f"({PERSONAL})"), F.lit(1))) \
-        .otherwise(F.array().cast("array<string>"))
-    pieces = docs.select(id_col, text.alias("text"), matches.alias("m"))
+    none = F.array().cast("array<string>")
+    texts = docs.select(id_col, text.alias("text"), F.when(text.rlike("[0-9]"), card_numbers(text)).otherwise(none).alias("cards")) \
+        .withColumn("personal", personal(F.col("cards")))
+    matches = F.when(F.col("text").rlike("[@0-9]"), F.regexp_extract_all("text", "personal", F.lit(0))).otherwise(none)
+    pieces = texts.withColumn("m", matches)
     kinds = pieces.withColumn("found", F.transform("m", lambda x: F.struct(x.alias("m"), kind_of(x).alias("kind"))))
     new = F.transform("found", lambda x: pseudonym(x["m"], x["kind"], key))
-    filled = F.array_join(F.zip_with(F.split("text", PERSONAL), new, lambda gap, m: F.concat(gap, F.coalesce(m, F.lit("")))), "")
+    filled = F.array_join(F.zip_with(F.split("text", F.col("personal")), new, lambda gap, m: F.concat(gap, F.coalesce(m, F.lit("")))), "")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")

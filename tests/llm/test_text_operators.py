@@ -176,6 +176,18 @@ def test_pseudonyms(spark):
     assert {r["v"] for r in new.collect()} == set(range(17 * 43))
 
 
+def test_pseudonyms_of_numbers_in_a_row(spark):
+    # All numbers are made up for the test.
+    card, grouped, phone = "4539148803436467", "4539 1488 0343 6467", "212-555-0142"
+    forms = [("{} 12/27", card), ("12 {}", card), ("10001 {}", phone), ("{} {}", card, "10.1.2.3"), ("2023 {} 123", grouped),
+             ("{} {}", grouped, "10.1.2.3"), ("123 456 {}", grouped), ("{} {} {}", phone, card, phone), ("{}", "45391 48803 436467")]
+    alone = [card, phone, "10.1.2.3", grouped, "45391 48803 436467"]
+    got = by_id(pseudonyms.pseudonymized(frame(spark, list(enumerate(alone + [f.format(*v) for f, *v in forms]))), "key"))
+    new = {v: got[i]["text"] for i, v in enumerate(alone)}
+    assert all(v != n for v, n in new.items())
+    assert [got[i + len(alone)]["text"] for i in range(len(forms))] == [f.format(*(new[x] for x in v)) for f, *v in forms]
+
+
 def test_urls(spark):
     urls = [f"https://w{i}.example.org/en/2{i}" for i in range(20)] + [f"http://w{i}.x.com/de/{i}" for i in range(20)]
     odd = ["http://EXAMPLE.org/es/1?x", "http://example.org", "http://a.com/fr/://x", "no url", None, "http://new.net/de/4", "http://new.net/en/24"]
