@@ -6,6 +6,7 @@ All texts, addresses, numbers and credentials in this file are made up for the t
 import hashlib
 import random
 import re
+import textwrap
 import zlib
 
 import pytest
@@ -208,6 +209,28 @@ def test_licences(spark):
                    "e/f.txt": (None, None), None: (None, None), "g.txt": (None, None)}
 
 
+def test_licences_of_blocks_and_tags(spark):
+    def text(name):
+        return (license_scan.TEXTS / f"{name}.txt").read_text()
+
+    def comment(words, width=60):
+        return "/*\n" + "".join(f" * {line}\n" if line else " *\n" for p in words.split("\n\n")
+                               for line in [*textwrap.wrap(" ".join(p.split()), width), ""]) + " */\n\nint main() { return 0; }\n"
+
+    owner = "Copyright (c) 2020, A. Person\n\n"
+    headers = dict(license_scan.HEADERS)
+    expected = {
+        "a.c": ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+        "b.c": ("/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */", "GPL-2.0-only WITH Linux-syscall-note"),
+        "c.c": ("# SPDX-License-Identifier: (Apache-2.0 OR MIT)\n", "(Apache-2.0 OR MIT)"),
+        "d.c": (comment(owner + text("BSD-2-Clause")), "BSD-2-Clause"), "e.c": (comment(owner + text("BSD-3-Clause")), "BSD-3-Clause"),
+        "f/LICENSE": (owner + text("BSD-2-Clause"), "BSD-2-Clause"), "f/g.c": ("int y;", "BSD-2-Clause"),
+        "h/COPYING": (text("GPL-3.0"), "GPL-3.0"), "i.c": (comment("This work is licensed under the GNU General Public License, version 3", 40), "GPL-3.0"),
+        **{f"{name}.c": (comment(owner + header), name) for name, header in headers.items()}}
+    df = spark.createDataFrame([(path, t) for path, (t, _) in expected.items()], "path string, text string")
+    assert {r["path"]: r["licence"] for r in license_scan.licences(df).collect()} == {path: name for path, (_, name) in expected.items()}
+
+
 def test_toxicity_on_held_out_rows(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
