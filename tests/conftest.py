@@ -1,14 +1,11 @@
 import os
 import sys
-from datetime import date, timedelta
-from decimal import Decimal
 
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from ledgerlens.session import get_session
-from ledgerlens.sources.ledger import Ledger, conform
 
 
 @pytest.fixture(scope="session")
@@ -21,29 +18,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]
-
-
-def money(x):
-    return None if x is None else Decimal(str(x)).quantize(Decimal("0.01"))
-
-
-def make_ledger(spark, clients=(), projects=(), invoices=(), work=()):
-    """A ledger from lists of dicts; missing columns get their defaults or NULL."""
-
-    def frame(rows, table):
-        from ledgerlens.sources.schemas import LEDGER_SCHEMAS
-
-        schema = LEDGER_SCHEMAS[table]
-        full = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
-        df = spark.createDataFrame(full, schema)
-        return conform(df, table)
-
-    return Ledger(frame(clients, "client_accounts"), frame(projects, "projects"), frame(invoices, "invoices"),
-                  frame(work, "unbilled_work"))
-
-
-def days_before(as_of, n):
-    return as_of - timedelta(days=n)
-
-
-__all__ = ["money", "make_ledger", "days_before", "date"]

@@ -4,7 +4,7 @@ import os
 import tempfile
 from datetime import date, datetime
 
-from conftest import make_ledger, money
+from ledger_rows import make_ledger, money
 from ledgerlens.sources.schemas import INVOICE_CHANGES
 from ledgerlens.streaming import admission
 

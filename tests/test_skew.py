@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import make_ledger, money
+from ledger_rows import make_ledger, money
 from ledgerlens.operators import facts, receivables, risk, wip
 
 AS_OF = date(2026, 1, 1)

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from conftest import make_ledger, money
+from ledger_rows import make_ledger, money
 from ledgerlens.operators import facts, receivables, risk, trends, wip
 
 AS_OF = date(2024, 6, 30)
