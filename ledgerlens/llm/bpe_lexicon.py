@@ -11,7 +11,6 @@ those of the tokenizer.
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -80,13 +79,13 @@ class Lexicon:
             width = np.dtype(kind).itemsize
             parts.append(data[at:at + n * width].view(kind))
             at += n * width
-        self.edges, self.targets, self.skips, self.ends, self.starts, self.ids = parts
+        self.edges, self.targets, self.skips, self.ends, *tokens = parts
+        self.tokens = byte_bpe.Ragged(*tokens)
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
+    def numbers(self, words: pa.Array) -> np.ndarray:
         """Each word's place among the lexicon's words, -1 for words that it lacks."""
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        first = np.cumsum(lengths) - lengths
-        text = np.frombuffer(b"".join(words), np.uint8)
+        starts, text = byte_bpe.Ragged.of_bytes(words)
+        first, lengths = starts[:-1], np.diff(starts)
         found = np.full(len(words), -1, np.int64)
         at = np.flatnonzero(lengths <= LONGEST) if len(self.edges) else np.empty(0, np.int64)
         state, number, depth = np.full(len(at), len(self.ends) - 1), np.zeros(len(at), np.int64), 0
@@ -102,44 +101,29 @@ class Lexicon:
             depth += 1
         return found
 
-    def tokens(self, number: int) -> bytes:
-        return self.ids[self.starts[number]:self.starts[number + 1]].tobytes()
-
 
 def frequent_words(docs: DataFrame, text_col: str = "text", share: float = 1e-5) -> DataFrame:
     """``word`` and its number ``n`` of uses, for words that are at least this share of all words.
 
     Counts cover all texts. There are at most ``1 / share`` such words, each of up to 64 bytes.
     """
-    schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-
-        def out() -> pa.RecordBatch:
-            short = {w: n for w, n in seen.items() if len(w) <= LONGEST}
-            seen.clear()
-            return pa.RecordBatch.from_arrays([pa.array(short.keys(), pa.string()), pa.array(short.values(), pa.int64())],
-                                              schema=schema)
-
-        for batch in batches:
-            for text in batch.column(0):
-                seen.update(byte_bpe.words(text.as_py()))
-                if len(seen) > 300_000:
-                    yield out()
-        yield out()
+        for batch in byte_bpe.pieces_of(batches):
+            _, numbers, distinct = byte_bpe.words(batch.column(1))
+            yield pa.RecordBatch.from_arrays([distinct, pa.array(np.bincount(numbers, minlength=len(distinct)))], names=["word", "n"])
 
     importable(docs.sparkSession)
-    counts = docs.filter(F.length(text_col) > 0).select(text_col).mapInArrow(count, "word string, n long")
+    counts = docs.filter(F.length(text_col) > 0).select(F.lit(0), text_col).mapInArrow(count, "word string, n long")
     counts = written(counts.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
-    return counts.filter(F.col("n") >= share * counts.agg(F.sum("n")).scalar()).filter(F.octet_length("word") <= LONGEST)
+    return counts.filter((F.col("n") >= share * counts.agg(F.sum("n")).scalar()) & F.octet_length("word").between(1, LONGEST))
 
 
 def publish_lexicon(words: DataFrame, tokenizer: str) -> str:
     """Compile the lexicon of ``words``, write it to the shared folder, and return its name on every worker."""
     spark, bpe = words.sparkSession, byte_bpe.load(tokenizer)
-    entries = sorted((r["word"].encode(), r["word"]) for r in words.select("word").toLocalIterator())
-    lexicon = compile_lexicon((raw, bpe.word_ids(word)) for raw, word in entries)
+    entries = sorted(r["word"] for r in words.select("word").toLocalIterator())  # code points sort like UTF-8
+    ids = bpe.ids(pa.array(entries, pa.string()))
+    lexicon = compile_lexicon((word.encode(), ids.values[a:b].tolist()) for word, a, b in zip(entries, ids.starts, ids.starts[1:]))
     folder = fresh_dir(spark, "lexicon")
     # A string column keeps the bytes as they are; the line end after them is never read.
     spark.createDataFrame([(bytearray(lexicon),)], "lexicon binary").coalesce(1) \
@@ -160,25 +144,16 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     name = publish_lexicon(frequent_words(docs, text_col, share), tokenizer)
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("token_ids", T.BinaryType())])
 
-    def encoded(texts: list[str], lexicon: Lexicon, bpe: byte_bpe.ByteBpe) -> list[bytes]:
-        split = [byte_bpe.words(t) for t in texts]
-        distinct = list(dict.fromkeys(w for ws in split for w in ws))
-        ids = {w: lexicon.tokens(i) if i >= 0 else np.array(bpe.word_ids(w), np.uint32).tobytes()
-               for w, i in zip(distinct, lexicon.numbers([w.encode() for w in distinct]).tolist())}
-        return [b"".join(map(ids.__getitem__, ws)) for ws in split]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, bpe = Lexicon(SparkFiles.get(name)), byte_bpe.load(tokenizer)
-        for batch in batches:
-            start, size, texts = 0, 0, []
-            for end, text in enumerate(batch.column(1), 1):
-                texts.append(text.as_py() or "")
-                size += len(texts[-1])
-                if size > 4_000_000 or end == batch.num_rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(start, end - start), pa.array(encoded(texts, lexicon, bpe), pa.binary())],
-                        names=schema.names)
-                    start, size, texts = end, 0, []
+        for batch in byte_bpe.pieces_of(batches):
+            starts, numbers, distinct = byte_bpe.words(batch.column(1))
+            place = lexicon.numbers(distinct)
+            new = place < 0
+            place[new] = len(lexicon.tokens.starts) - 1 + np.arange(new.sum())
+            merged = bpe.ids(distinct.filter(pa.array(new)))
+            tokens = byte_bpe.joined(lexicon.tokens, merged).take(place[numbers])
+            yield pa.RecordBatch.from_arrays([batch.column(0), byte_bpe.binary(tokens.starts[starts], tokens.values)], names=schema.names)
 
     importable(docs.sparkSession)
     return docs.select(id_col, text_col).mapInArrow(run, schema)

@@ -1,39 +1,95 @@
-"""Byte-level BPE vocabularies: texts cut into words, exact merges of single words, and decoding."""
+"""Byte-level BPE of many words at once, for texts held as Arrow arrays."""
 
 from __future__ import annotations
 
 import json
 import re
-import unicodedata
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # The split pattern of byte-level BPE, as published with the vocabulary.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# A space next to other white space.
-_WIDE = re.compile(r"\s | \s")
+# A space next to other white space, in the syntax of Arrow's expressions.
+_WIDE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] | [\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 _CUT = re.compile(r"(?<=\S)(?= )")
+# One space before a visible character.
+_WORD = r"^ [^\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 
 
-def words(text: str) -> list[str]:
-    """``text`` cut before each space that follows a visible character; no token crosses such a cut."""
-    if _WIDE.search(text):
-        return _CUT.split(text)
-    first, *rest = text.split(" ")
-    return ([first] if first else []) + [" " + w for w in rest]
+class Ragged(NamedTuple):
+    """Rows of different lengths: row i is ``values[starts[i]:starts[i + 1]]``."""
 
+    starts: np.ndarray
+    values: np.ndarray
 
-@lru_cache(maxsize=None)
-def _unassigned(char: str) -> bool:
-    return unicodedata.category(char) == "Cn"
+    @classmethod
+    def of(cls, rows: list, kind: type) -> Ragged:
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+        return cls(np.concatenate(([0], np.cumsum(sizes))), np.fromiter(chain.from_iterable(rows), kind, int(sizes.sum())))
+
+    @classmethod
+    def of_bytes(cls, texts: pa.Array) -> Ragged:
+        """The bytes of a string or binary array without NULLs."""
+        _, offsets, data = texts.buffers()
+        starts = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+        return cls(starts - starts[0], np.frombuffer(data or b"", np.uint8)[starts[0]:starts[-1]])
+
+    def take(self, rows: np.ndarray) -> Ragged:
+        """The given rows, one after another."""
+        sizes = np.diff(self.starts)[rows]
+        ends = np.cumsum(sizes)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[rows] - ends + sizes, sizes)
+        return Ragged(np.concatenate(([0], ends)), self.values[at])
+
+
+def joined(first: Ragged, second: Ragged) -> Ragged:
+    """The rows of both."""
+    return Ragged(np.concatenate((first.starts, second.starts[1:] + len(first.values))), np.concatenate((first.values, second.values)))
+
+
+def binary(starts: np.ndarray, ids: np.ndarray) -> pa.Array:
+    """Rows of token ids as little-endian unsigned 32-bit numbers."""
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer((4 * starts).astype(np.int32)),
+                                                                pa.py_buffer(ids.astype(np.uint32))])
+
+
+def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Cut texts before each space that follows a visible character; no token crosses such a cut.
+
+    Returns where each text's words start, the words' numbers, and the distinct words that these count.
+    """
+    texts = texts.fill_null("")
+    marked = pc.replace_substring(texts.cast(pa.binary()), b" ", b"\xff ")  # UTF-8 has no byte 255
+    wide = pc.match_substring_regex(texts, _WIDE)
+    if pc.any(wide).as_py():
+        cut = [b"\xff".join(w.encode() for w in _CUT.split(t)) for t in texts.filter(wide).to_pylist()]
+        marked = pc.replace_with_mask(marked, wide, pa.array(cut, pa.binary()))
+    split = pc.split_pattern(marked, b"\xff")
+    coded = split.flatten().dictionary_encode()
+    return split.offsets.to_numpy() - split.offsets[0].as_py(), coded.indices.to_numpy(), coded.dictionary.cast(pa.string())
+
+
+def pieces_of(batches: Iterable[pa.RecordBatch], size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """Record batches of about ``size`` characters at most in the second column, or of one longer text."""
+    for batch in batches:
+        lengths = np.cumsum(pc.utf8_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            end = max(start + 1, int(np.searchsorted(lengths, (lengths[start - 1] if start else 0) + size, "right")))
+            yield batch.slice(start, end - start)
+            start = end
 
 
 class ByteBpe:
     """The merges of a tokenizer file (byte-level BPE without normalizer or prefix space)."""
 
     def __init__(self, path: str):
-        import regex
         import tiktoken
         from tokenizers import Tokenizer
 
@@ -45,7 +101,8 @@ class ByteBpe:
         added = config["added_tokens"]
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in added):
             raise ValueError("special tokens may not take white space or depend on their neighbours")
-        self.full = Tokenizer.from_file(path)
+        self.full, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.plain.encode_special_tokens = True
         # The file writes each byte as a printable character: those of Latin-1 stand for
         # themselves, the others follow from U+0100 on in the order of the bytes.
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -53,28 +110,36 @@ class ByteBpe:
         byte_of = {chr(b if b in printable else next(others)): b for b in range(256)}
         special = {t["content"]: t["id"] for t in added}
         ranks = {bytes(byte_of[c] for c in t): i for t, i in model["vocab"].items() if t not in special}
-        self.bytes_of = [b""] * (1 + max([*ranks.values(), *special.values()]))
+        table = [b""] * (1 + max([*ranks.values(), *special.values()]))
         for token, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
-            self.bytes_of[i] = token
-        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
-        self.pieces = regex.compile(PATTERN).findall
-        self.merge = tiktoken.Encoding("bytes", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})._core_bpe \
-            .encode_single_piece
-
-    def word_ids(self, word: str, special: bool = True) -> list[int]:
-        """Token ids of one of a text's :func:`words`; without ``special``, special tokens' strings are plain text."""
-        if special and self.special.search(word):
-            return self.full.encode(word, add_special_tokens=False).ids
-        if not word.isascii() and any(map(_unassigned, word)):
-            # Libraries differ in which of the newest characters are letters; the tokenizer's own split counts.
-            pieces = [word[a:b] for _, (a, b) in self.full.pre_tokenizer.pre_tokenize_str(word)]
-        else:
-            pieces = self.pieces(word)
-        return [i for piece in pieces for i in self.merge(piece.encode())]
+            table[i] = token
+        self.bytes = Ragged.of(table, np.uint8)
+        self.special = list(special)
+        self.merges = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, distinct: pa.Array, special: bool = True) -> Ragged:
+        """Token ids of each of the :func:`words`; without ``special``, special tokens' strings are plain text.
+
+        Words with one space before them are merged as one text. All others go through the full tokenizer:
+        those at the start of a text, with more white space or with a special token.
+        """
+        together = pc.match_substring_regex(distinct, _WORD)
+        for token in self.special if special else ():
+            together = pc.and_not(together, pc.match_substring(distinct, token))
+        text = Ragged.of_bytes(distinct.filter(together))
+        merged = self.merges.encode_to_numpy(text.values.tobytes().decode(), disallowed_special=()).astype(np.uint32)
+        starts = np.searchsorted(np.cumsum(np.diff(self.bytes.starts)[merged]), text.starts, "right")
+        starts[0] = 0
+        full = self.full if special else self.plain
+        rest = Ragged.of([full.encode(w, add_special_tokens=False).ids
+                          for w in distinct.filter(pc.invert(together)).to_pylist()], np.uint32)
+        together = together.to_numpy(zero_copy_only=False)
+        order = np.where(together, np.cumsum(together) - 1, len(text.starts) - 1 + np.cumsum(~together) - 1)
+        return joined(Ragged(starts, merged), rest).take(order)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        return self.bytes.take(ids).values.tobytes().decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=4)

@@ -20,11 +20,13 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm import byte_bpe
+from ledgerlens.llm.byte_bpe import Ragged
 from ledgerlens.llm.common import importable, read_table, written
 
 SPACE = "▁"  # stands for a space in the pieces of the second tokenizer
@@ -102,12 +104,13 @@ class Pieces:
         self.model = SentencePieceProcessor(model_file=path)
         self.space = self.model.piece_to_id(SPACE)
         kinds = [(self.model.id_to_piece(i), self.model.is_byte(i)) for i in range(self.model.vocab_size())]
-        self.bytes_of = [bytes([int(p[3:5], 16)]) if single else p.replace(SPACE, " ").encode() for p, single in kinds]
+        self.bytes = Ragged.of([bytes([int(p[3:5], 16)]) if single else p.replace(SPACE, " ").encode() for p, single in kinds],
+                               np.uint8)
 
-    def word_ids(self, words: list[str]) -> list[list[int]]:
+    def ids(self, words: pa.Array) -> Ragged:
         """Ids of words that begin with a space, which the model puts before any text itself."""
-        return [[self.space] if w == " " else ids for w, ids in
-                zip(words, self.model.encode([w[1:] for w in words], num_threads=1))]
+        bare = pc.utf8_slice_codeunits(words, 1).to_pylist()
+        return Ragged.of([ids if word else [self.space] for word, ids in zip(bare, self.model.encode(bare, num_threads=1))], np.int64)
 
 
 @lru_cache(maxsize=4)
@@ -116,44 +119,61 @@ def load(path: str) -> Pieces:
     return Pieces(path)
 
 
+@lru_cache(maxsize=1)
+def _written_ids(size: int) -> Ragged:
+    """Each id as text with a comma, a bar or a semicolon after it."""
+    return Ragged.of([f"{i}{mark}".encode() for i in range(size) for mark in ",|;"], np.uint8)
+
+
+def _kept(words: pa.Array, ids: Ragged, table: Ragged) -> np.ndarray:
+    """For each word, whether the tokens' bytes are those of the word."""
+    ends = np.concatenate(([0], np.cumsum(np.diff(table.starts)[ids.values])))[ids.starts]
+    text = Ragged.of_bytes(words)
+    same = np.diff(ends) == np.diff(text.starts)
+    rows = np.flatnonzero(same)
+    text = text.take(rows)
+    other = np.flatnonzero(text.values != table.take(ids.take(rows).values).values)
+    same[rows[np.searchsorted(text.starts, other, "right") - 1]] = False
+    return same
+
+
 class Words(NamedTuple):
     """What the distinct words of a batch give to the documents that hold them."""
 
-    number: dict[str, int]
     same: np.ndarray  # whether both tokenizers keep the word's bytes
-    counts: np.ndarray  # words x (tokens of A, tokens of B, groups, links, links within groups)
-    starts: np.ndarray  # of each word's links in pairs
-    pairs: np.ndarray  # A id << 32 | B id
-    groups: list[bytes]
-
-
-def aligned_words(words: list[str], a: byte_bpe.ByteBpe, b: Pieces) -> Words:
-    ids_a, ids_b = [a.word_ids(w, special=False) for w in words], b.word_ids(words)
-    same = [b"".join(map(a.bytes_of.__getitem__, x)) == b"".join(map(b.bytes_of.__getitem__, y)) == w.encode()
-            for w, x, y in zip(words, ids_a, ids_b)]
-    ids_a, ids_b = ([x if ok else [] for x, ok in zip(ids, same)] for ids in (ids_a, ids_b))
-    flat_a, flat_b = (np.fromiter((i for x in ids for i in x), np.int64) for ids in (ids_a, ids_b))
-    word_a, word_b = (np.repeat(np.arange(len(words)), list(map(len, ids))) for ids in (ids_a, ids_b))
-    overlap, group_a, group_b = align(*(np.fromiter((len(v.bytes_of[i]) for i in flat.tolist()), np.int64, len(flat))
-                                        for v, flat in ((a, flat_a), (b, flat_b))))
+    counts: np.ndarray  # words x COUNTS
+    pairs: Ragged  # of each word's links: A id << 32 | B id
+    groups: list[bytes]  # ids of each group, with a semicolon after it
+
+
+def aligned_words(words: pa.Array, a: byte_bpe.ByteBpe, b: Pieces) -> Words:
+    ids_a, ids_b, n = a.ids(words, special=False), b.ids(words), len(words)
+    same = _kept(words, ids_a, a.bytes) & _kept(words, ids_b, b.bytes)
+    word_a, word_b = (np.repeat(np.arange(n), np.diff(ids.starts)) for ids in (ids_a, ids_b))
+    flat_a, flat_b = ids_a.values[same[word_a]].astype(np.int64), ids_b.values[same[word_b]]
+    word_a, word_b = word_a[same[word_a]], word_b[same[word_b]]
+    overlap, group_a, group_b = align(np.diff(a.bytes.starts)[flat_a], np.diff(b.bytes.starts)[flat_b])
     token = np.repeat(np.arange(len(flat_a)), np.diff(overlap.starts))
+
     n_groups = int(group_a.columns[-1]) + 1 if len(flat_a) else 0
-    size_a, size_b = np.bincount(group_a.columns, minlength=n_groups), np.bincount(group_b.columns, minlength=n_groups)
-    word_of_group = np.zeros(n_groups, np.int64)
-    word_of_group[group_a.columns] = word_a
-    links = np.bincount(word_a[token], minlength=len(words))
-    counts = np.stack([np.bincount(word_a, minlength=len(words)), np.bincount(word_b, minlength=len(words)),
-                       np.bincount(word_of_group, minlength=len(words)), links,
-                       np.bincount(word_of_group, size_a * size_b, len(words)).astype(np.int64)], axis=1)
-    texts: list[list[str]] = [[] for _ in words]
-    at_a = at_b = 0
-    list_a, list_b = list(map(str, flat_a.tolist())), list(map(str, flat_b.tolist()))
-    for word, n, m in zip(word_of_group.tolist(), size_a.tolist(), size_b.tolist()):
-        texts[word].append(",".join(list_a[at_a:at_a + n]) + "|" + ",".join(list_b[at_b:at_b + m]))
-        at_a, at_b = at_a + n, at_b + m
-    return Words({w: i for i, w in enumerate(words)}, np.array(same, bool), counts,
-                 np.concatenate(([0], np.cumsum(links))), flat_a[token] << 32 | flat_b[overlap.columns],
-                 [";".join(t).encode() for t in texts])
+    size_a, size_b = (np.bincount(g.columns, minlength=n_groups) for g in (group_a, group_b))
+    before_a, before_b = (np.concatenate(([0], np.cumsum(size))) for size in (size_a, size_b))
+    group_word = word_a[before_a[:-1]]
+    links = np.bincount(word_a[token], minlength=n)
+    counts = np.stack([np.bincount(word_a, minlength=n), np.bincount(word_b, minlength=n), np.bincount(group_word, minlength=n),
+                       links, np.bincount(group_word, size_a * size_b, n).astype(np.int64)], axis=1)
+
+    # Within a group, the tokens of A come before those of B.
+    marked = np.empty(len(flat_a) + len(flat_b), np.int64)
+    marked[np.arange(len(flat_a)) + before_b[group_a.columns]] = 3 * flat_a
+    marked[np.arange(len(flat_b)) + before_a[group_b.columns + 1]] = 3 * flat_b
+    marked[before_a[1:] + before_b[:-1] - 1] += 1
+    marked[before_a[1:] + before_b[1:] - 1] += 2
+    text = _written_ids(max(len(a.bytes.starts), len(b.bytes.starts))).take(marked)
+    ends = text.starts[np.concatenate(([0], np.cumsum(counts[:, 0] + counts[:, 1])))].tolist()
+    raw = text.values.tobytes()
+    return Words(same, counts, Ragged(np.concatenate(([0], np.cumsum(links))), flat_a[token] << 32 | flat_b[overlap.columns]),
+                 [raw[i:j] for i, j in zip(ends, ends[1:])])
 
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_group_links")
@@ -170,46 +190,41 @@ def _aligned(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, pieces
                            T.StructField("places", T.BinaryType()), T.StructField("times", T.BinaryType()),
                            T.StructField("pairs", T.ArrayType(T.LongType())), T.StructField("holders", T.ArrayType(T.LongType()))])
 
-    def some(ids: pa.Array, texts: list[str], batch: int) -> pa.RecordBatch:
-        split = [byte_bpe.words(" " + t) if t else [] for t in texts]
-        words = aligned_words(list(dict.fromkeys(w for ws in split for w in ws)), byte_bpe.load(tokenizer), load(pieces))
+    def some(ids: pa.Array, texts: pa.Array, batch: int) -> pa.RecordBatch:
+        starts, numbers, distinct = byte_bpe.words(pc.binary_join_element_wise("", texts.fill_null(""), " "))
+        spaced = pc.starts_with(distinct, " ")  # the others are the empty starts of the texts
+        words = aligned_words(distinct.filter(spaced), byte_bpe.load(tokenizer), load(pieces))
+        spaced = spaced.to_numpy(zero_copy_only=False)
+        place = np.cumsum(spaced) - 1
         figures, digests, held, times = np.zeros((len(texts), len(COUNTS)), np.int64), [], [], []
-        for i, ws in enumerate(split):
-            at = np.fromiter(map(words.number.__getitem__, ws), np.int64, len(ws))
-            if not len(ws) or not words.same[at].all():
+        full = (pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False) > 0).tolist()
+        for i, (start, end) in enumerate(zip(starts.tolist(), starts[1:].tolist())):
+            at = numbers[start:end]
+            at = place[at[spaced[at]]]
+            if not full[i] or not words.same[at].all():
                 digests.append("")
                 held.append(np.empty(0, np.int64))
                 times.append(held[-1])
                 continue
             figures[i] = words.counts[at].sum(axis=0)
-            digests.append(sha256(b";".join([words.groups[k] for k in at.tolist()])).hexdigest())
-            kinds, uses = np.unique(at, return_counts=True)
-            sizes = np.diff(words.starts)[kinds]
-            ends = np.cumsum(sizes)
-            links = np.arange(ends[-1]) + np.repeat(words.starts[kinds] - ends + sizes, sizes)
-            pairs, place = np.unique(words.pairs[links], return_inverse=True)
+            digests.append(sha256(b"".join([words.groups[k] for k in at.tolist()])[:-1]).hexdigest())
+            pairs, uses = np.unique(words.pairs.take(at).values, return_counts=True)
             held.append(pairs)
-            times.append(np.bincount(place, np.repeat(uses, sizes)))
-        pairs, place, holders = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
-        places = np.split(place.astype(np.uint32), np.cumsum([len(h) for h in held])[:-1])
+            times.append(uses)
+        pairs, at, holders = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+        ends = np.cumsum([0, *map(len, held)])
         first = [None] * (len(texts) - 1)
         return pa.RecordBatch.from_arrays(
             [ids, pa.array([batch] * len(texts), pa.int64()), *(pa.array(c) for c in figures.T), pa.array(digests, pa.string()),
-             pa.array([p.tobytes() for p in places], pa.binary()), pa.array([t.astype(np.uint32).tobytes() for t in times], pa.binary()),
+             byte_bpe.binary(ends, at), byte_bpe.binary(ends, np.concatenate(times)),
              pa.array([pairs, *first], pa.list_(pa.int64())), pa.array([holders, *first], pa.list_(pa.int64()))], names=schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         number = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            start, size, texts = 0, 0, []
-            for end, text in enumerate(batch.column(1), 1):
-                texts.append(text.as_py() or "")
-                size += len(texts[-1])
-                if size > 4_000_000 or end == batch.num_rows:
-                    yield some(batch.column(0).slice(start, end - start), texts, number)
-                    start, size, texts, number = end, 0, [], number + 1
+        for number, batch in enumerate(byte_bpe.pieces_of(batches), number):
+            yield some(batch.column(0), batch.column(1), number)
 
     importable(docs.sparkSession)
     return docs.select(id_col, text_col).mapInArrow(run, schema)

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,13 +25,18 @@ def odd_texts(n):
 
 
 def test_words_join_to_the_text_and_merge_like_the_tokenizer(vocabulary):
-    bpe = byte_bpe.load(vocabulary)
-    for text in odd_texts(20_000):
-        parts = byte_bpe.words(text)
-        assert "".join(parts) == text
-        want = bpe.full.encode(text, add_special_tokens=False).ids
-        assert [i for w in parts for i in bpe.word_ids(w)] == want, repr(text)
-        assert bpe.decode(np.array(want)) == bpe.full.decode(want, skip_special_tokens=False)
+    bpe, texts = byte_bpe.load(vocabulary), [*odd_texts(20_000), None, ""]
+    starts, numbers, distinct = byte_bpe.words(pa.array(texts, pa.string()))
+    table, listed = bpe.ids(distinct), distinct.to_pylist()
+    assert len(set(listed)) == len(listed)
+    for i, text in enumerate(texts):
+        held = numbers[starts[i]:starts[i + 1]]
+        assert "".join(listed[k] for k in held) == (text or "")
+        want = bpe.full.encode(text or "", add_special_tokens=False).ids
+        assert table.take(held).values.tolist() == want, repr(text)
+        assert bpe.decode(np.array(want, int)) == bpe.full.decode(want, skip_special_tokens=False)
+    cut = [k for k, w in enumerate(listed) if "<|endoftext|>" not in w]
+    assert bpe.ids(distinct, special=False).take(np.array(cut)).values.tolist() == table.take(np.array(cut)).values.tolist()
 
 
 def test_lexicon_finds_exactly_its_words(tmp_path):
@@ -39,10 +45,10 @@ def test_lexicon_finds_exactly_its_words(tmp_path):
     held, others = entries[::2], entries[1::2]
     (tmp_path / "lexicon").write_bytes(bpe_lexicon.compile_lexicon((w, [i, i + 1][:1 + i % 2]) for i, w in enumerate(held)) + b"\n")
     lexicon = bpe_lexicon.Lexicon(str(tmp_path / "lexicon"))
-    assert lexicon.numbers(held).tolist() == list(range(len(held)))
-    assert set(lexicon.numbers([*others, b"", b"a" * 100]).tolist()) == {-1}
+    assert lexicon.numbers(pa.array(held)).tolist() == list(range(len(held)))
+    assert set(lexicon.numbers(pa.array([*others, b"", b"a" * 100])).tolist()) == {-1}
     for i in (0, 1, len(held) - 1):
-        assert np.frombuffer(lexicon.tokens(i), np.uint32).tolist() == [i, i + 1][:1 + i % 2]
+        assert lexicon.tokens.take(np.array([i])).values.tolist() == [i, i + 1][:1 + i % 2]
     # Shared endings: far fewer states than a tree of the words would have.
     assert len(lexicon.ends) < len({w[:k] for w in held for k in range(len(w) + 1)}) / 2
 

@@ -43,14 +43,13 @@ def test_links_and_groups():
 def brute(texts, bpe, pieces):
     """All figures by comparing every token of A with every one of B."""
     docs, holders = [], Counter()
+    bytes_a, bytes_b = ([v.bytes.values[i:j].tobytes() for i, j in zip(v.bytes.starts, v.bytes.starts[1:])] for v in (bpe, pieces))
     for text in texts:
         full = " " + (text or "")
-        bpe.full.encode_special_tokens = True
-        a = bpe.full.encode(full, add_special_tokens=False).ids if text else []
-        bpe.full.encode_special_tokens = False
+        a = bpe.plain.encode(full, add_special_tokens=False).ids if text else []
         b = pieces.model.encode(text) if text else []
         spans = []
-        for ids, bytes_of in ((a, bpe.bytes_of), (b, pieces.bytes_of)):
+        for ids, bytes_of in ((a, bytes_a), (b, bytes_b)):
             if b"".join(bytes_of[i] for i in ids) != full.encode():
                 a = b = []
             ends = np.cumsum([len(bytes_of[i]) for i in ids]).tolist()
