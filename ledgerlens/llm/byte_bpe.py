@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -75,7 +75,7 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return split.offsets.to_numpy() - split.offsets[0].as_py(), coded.indices.to_numpy(), coded.dictionary.cast(pa.string())
 
 
-def pieces_of(batches: Iterable[pa.RecordBatch], size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def pieces_of(batches: Iterable[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Record batches of about ``size`` characters at most in the second column, or of one longer text."""
     for batch in batches:
         lengths = np.cumsum(pc.utf8_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -90,9 +90,6 @@ class ByteBpe:
     """The merges of a tokenizer file (byte-level BPE without normalizer or prefix space)."""
 
     def __init__(self, path: str):
-        import tiktoken
-        from tokenizers import Tokenizer
-
         with open(path, encoding="utf-8") as f:
             config = json.load(f)
         model, split = config["model"], config["pre_tokenizer"]
@@ -101,21 +98,32 @@ class ByteBpe:
         added = config["added_tokens"]
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in added):
             raise ValueError("special tokens may not take white space or depend on their neighbours")
-        self.full, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.plain.encode_special_tokens = True
         # The file writes each byte as a printable character: those of Latin-1 stand for
         # themselves, the others follow from U+0100 on in the order of the bytes.
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
         others = iter(range(256, 512))
         byte_of = {chr(b if b in printable else next(others)): b for b in range(256)}
         special = {t["content"]: t["id"] for t in added}
-        ranks = {bytes(byte_of[c] for c in t): i for t, i in model["vocab"].items() if t not in special}
-        table = [b""] * (1 + max([*ranks.values(), *special.values()]))
-        for token, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
-            table[i] = token
-        self.bytes = Ragged.of(table, np.uint8)
-        self.special = list(special)
-        self.merges = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        tokens = {i: bytes(byte_of[c] for c in t) for t, i in model["vocab"].items()} | {i: t.encode() for t, i in special.items()}
+        self.path, self.special = path, special
+        self.bytes = Ragged.of([tokens.get(i, b"") for i in range(max(tokens) + 1)], np.uint8)
+
+    @cached_property
+    def merges(self):
+        import tiktoken
+
+        text, starts, special = self.bytes.values.tobytes(), self.bytes.starts.tolist(), set(self.special.values())
+        ranks = {text[a:b]: i for i, (a, b) in enumerate(zip(starts, starts[1:])) if a < b and i not in special}
+        return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    @lru_cache(maxsize=2)
+    def tokenizer(self, special: bool):
+        """The full tokenizer, with or without special tokens in texts."""
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = not special
+        return tokenizer
 
     def ids(self, distinct: pa.Array, special: bool = True) -> Ragged:
         """Token ids of each of the :func:`words`; without ``special``, special tokens' strings are plain text.
@@ -130,7 +138,7 @@ class ByteBpe:
         merged = self.merges.encode_to_numpy(text.values.tobytes().decode(), disallowed_special=()).astype(np.uint32)
         starts = np.searchsorted(np.cumsum(np.diff(self.bytes.starts)[merged]), text.starts, "right")
         starts[0] = 0
-        full = self.full if special else self.plain
+        full = self.tokenizer(special)
         rest = Ragged.of([full.encode(w, add_special_tokens=False).ids
                           for w in distinct.filter(pc.invert(together)).to_pylist()], np.uint32)
         together = together.to_numpy(zero_copy_only=False)

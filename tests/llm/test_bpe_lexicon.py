@@ -32,9 +32,9 @@ def test_words_join_to_the_text_and_merge_like_the_tokenizer(vocabulary):
     for i, text in enumerate(texts):
         held = numbers[starts[i]:starts[i + 1]]
         assert "".join(listed[k] for k in held) == (text or "")
-        want = bpe.full.encode(text or "", add_special_tokens=False).ids
+        want = bpe.tokenizer(True).encode(text or "", add_special_tokens=False).ids
         assert table.take(held).values.tolist() == want, repr(text)
-        assert bpe.decode(np.array(want, int)) == bpe.full.decode(want, skip_special_tokens=False)
+        assert bpe.decode(np.array(want, int)) == bpe.tokenizer(True).decode(want, skip_special_tokens=False)
     cut = [k for k, w in enumerate(listed) if "<|endoftext|>" not in w]
     assert bpe.ids(distinct, special=False).take(np.array(cut)).values.tolist() == table.take(np.array(cut)).values.tolist()
 
@@ -63,8 +63,8 @@ def test_documents_are_encoded_and_decoded(spark, vocabulary):
         seen = {r["doc_id"]: (np.frombuffer(r["token_ids"], np.uint32).tolist(), r["back"]) for r in got.collect()}
         assert len(seen) == len(texts)
         for i, text, *_ in rows:
-            ids = bpe.full.encode(text or "", add_special_tokens=False).ids
-            assert seen[i] == (ids, bpe.full.decode(ids, skip_special_tokens=False))
+            ids = bpe.tokenizer(True).encode(text or "", add_special_tokens=False).ids
+            assert seen[i] == (ids, bpe.tokenizer(True).decode(ids, skip_special_tokens=False))
 
 
 def test_frequent_words_are_bounded_by_their_share(spark):

@@ -46,7 +46,7 @@ def brute(texts, bpe, pieces):
     bytes_a, bytes_b = ([v.bytes.values[i:j].tobytes() for i, j in zip(v.bytes.starts, v.bytes.starts[1:])] for v in (bpe, pieces))
     for text in texts:
         full = " " + (text or "")
-        a = bpe.plain.encode(full, add_special_tokens=False).ids if text else []
+        a = bpe.tokenizer(False).encode(full, add_special_tokens=False).ids if text else []
         b = pieces.model.encode(text) if text else []
         spans = []
         for ids, bytes_of in ((a, bytes_a), (b, bytes_b)):
