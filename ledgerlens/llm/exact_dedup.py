@@ -42,9 +42,18 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text: Column | str
 
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns kept."""
-    dropped = exact_duplicates(docs, id_col, text).filter("not kept").select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of equal texts, all columns kept.
+
+    Rows are told apart by id and text, so an id that is repeated with another text loses neither, and a row
+    that was delivered twice stays once.
+    """
+    digest = F.sha2(F.coalesce(text, F.lit("")), 256)
+    dropped = exact_duplicates(docs, id_col, text).filter("not kept").select(
+        F.col(id_col).alias("dropped_id"), F.col("text_sha256").alias("dropped_digest"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("dropped_id"), digest.alias("dropped_digest"))
+    kept = rows.join(dropped, (rows["dropped_id"].eqNullSafe(dropped["dropped_id"]))
+                     & (rows["dropped_digest"] == dropped["dropped_digest"]), "left_anti")
+    return kept.dropDuplicates(["dropped_id", "dropped_digest"]).select("row.*")
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,10 +4,11 @@ Each document's set of shingles gives MinHash samples. Bands of samples find can
 of a second kind, folded into an odd sketch (a bitmap of parities), tell from the number of bits in which
 two sketches differ whether a pair can be similar; and pairs that pass are confirmed on the full sets.
 
-No group is compared pair by pair. Documents with equal sets form one class. In each bucket of a band
-the members are first compared with its smallest id alone, and the links found are joined to
+Documents with equal sets form one class. In each bucket of a band the members are first compared with
+one of them alone, the one that meets most others in its buckets, and the links found are joined to
 components. Only where a bucket then still holds several components are members of different ones
-compared, by their sketches inside the join.
+compared. That happens inside the join, by sketches and then on the full sets, so it returns links and
+never the pairs that it looked at.
 """
 
 from __future__ import annotations
@@ -164,52 +165,56 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text; they share their component. Other columns are ignored; an empty table gives no rows.
 
     A pair at the threshold of 0.8 goes unseen by all bands in 3 of a million cases; every link that is
-    returned is confirmed on the full sets.
+    returned is confirmed on the full sets. The bands would miss more at lower similarities, so ``percent``
+    may not be below 80.
     """
+    if percent < 80:
+        raise ValueError("percent must be at least 80")
     features = written(_features(docs, id_col, text_col, shingle, percent / 100), "shingle_features")
     classes = written(features.filter("n > 0 and id is not null").groupBy("set_key").agg(F.min("id").alias("class")), "classes")
     members = (features.join(classes.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"])
                .select("id", "bands", "room", "sketch"))
     members = written(members, "class_features")
     in_bands = members.select("id", F.explode("bands").alias("bucket"))
-    buckets = written(in_bands.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("size"))
-                      .filter("size > 1"), "buckets")
-    shared = written(in_bands.join(buckets, "bucket").select("bucket", "id", "hub"), "bucket_members")
+    sizes = in_bands.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    sized = written(in_bands.join(sizes, "bucket"), "bucket_sizes")
+    # The document that shares the most buckets leads those it is in: the others are most often similar to it.
+    crowds = sized.groupBy("id").agg(F.sum("size").alias("crowd"))
+    led = sized.join(crowds, "id").select("bucket", "id", F.struct(-F.col("crowd"), "id").alias("place"))
+    led = written(led, "bucket_places")
+    shared = led.join(led.groupBy("bucket").agg(F.min("place")["id"].alias("hub")), "bucket").select("bucket", "id", "hub")
+    shared = written(shared, "bucket_members")
     sets = _full_sets(docs, id_col, text_col, shingle, shared.select("id").distinct()).dropDuplicates(["id"])
     sketches = written(members.join(shared.select("id").distinct(), "id", "left_semi")
                        .select("id", "room", "sketch"), "sketches")
     similar = _may_be_similar("x", "y")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that are similar on their full sets."""
-        a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
-        b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
-        common = F.size(F.array_intersect("sa", "sb"))
-        return written(pairs.join(b, "b").join(a, "a").filter(100 * common >= percent * (F.size("sa") + F.size("sb") - common))
-                       .select("a", "b"), "confirmed_links")
+    def alike(a: str, b: str) -> Column:
+        common = F.size(F.array_intersect(a, b))
+        return 100 * common >= percent * (F.size(a) + F.size(b) - common)
 
     to_hub = shared.filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     near_hub = written(to_hub.join(sketches.select(F.col("id").alias("a"), F.struct("room", "sketch").alias("x")), "a")
                        .join(sketches.select(F.col("id").alias("b"), F.struct("room", "sketch").alias("y")), "b")
                        .filter(similar).select("a", "b"), "hub_pairs")
-    links = confirmed(near_hub)
-    joined = written(components(links), "hub_components")
+    links = (near_hub.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
+             .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a").filter(alike("sa", "sb")))
+    joined = written(components(links.select("a", "b")), "hub_components")
 
     placed = (shared.select("bucket", "id").join(joined, "id", "left")
               .select("bucket", "id", F.coalesce("component", "id").alias("component")))
     split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     open_members = placed.join(split.select("bucket"), "bucket")
-    open_members = written(open_members.join(sketches, "id").join(members.select("id", "bands"), "id"), "open_buckets")
+    open_members = written(open_members.join(members, "id").join(sets, "id"), "open_buckets")
     x, y = open_members.alias("x"), open_members.alias("y")
     # A pair counts in the first of the buckets that both are in.
     first = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.bucket")
     across = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component"))
-                     & similar & first)
+                     & F.when(similar & first, alike("x.shingles", "y.shingles")).otherwise(False))
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
-    more = confirmed(written(across, "open_pairs").join(near_hub, ["a", "b"], "left_anti"))
     # The first components stand for the links within them.
     stars = joined.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    found = written(components(stars.unionByName(more)), "components")
+    found = written(components(stars.unionByName(across)), "components")
 
     whole = classes.join(found.select(F.col("id").alias("class"), "component"), "class", "left") \
         .select("set_key", F.coalesce("component", "class").alias("component"))
