@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import tidy_title, tidy_upper
-from ledgerlens.operators import audit, cleaning, facts, receivables, risk, summaries, trends, wip
+from ledgerlens.operators import (audit, balances, billing_flow, cleaning, facts, receivables, risk, summaries, trends,
+                                  wip)
 from ledgerlens.plans import batch, reports, sinks
 from ledgerlens.policy import DEFAULT_POLICY, EXTRACT_DATE
 from ledgerlens.session import fresh_dir
@@ -280,6 +281,21 @@ def dso_by_client(spark: SparkSession, d: str) -> DataFrame:
     return receivables.dso_by_client(_facts(spark, d), P)
 
 
+def credit_limit_breaches(spark: SparkSession, d: str) -> DataFrame:
+    return balances.credit_limit_breaches(_ledger(spark, d), AS_OF)
+
+
+def month_end_close(spark: SparkSession, d: str) -> DataFrame:
+    """Close every month; the open invoices behind the balances are written and the balances read from them."""
+    items = balances.settlements(_ledger(spark, d))
+    spans = _written(spark, balances.open_spans(items, P), "month_end_open_invoices")
+    return balances.month_end_close(items, spans, AS_OF, P)
+
+
+def bad_debt_provision(spark: SparkSession, d: str) -> DataFrame:
+    return balances.bad_debt_provision(balances.settlements(_ledger(spark, d)), AS_OF, P)
+
+
 def billing_by_sector_month(spark: SparkSession, d: str) -> DataFrame:
     from ledgerlens.functions.expressions import month_label, sum_money
 
@@ -350,6 +366,14 @@ def wip_action_items(spark: SparkSession, d: str) -> DataFrame:
     return wip.wip_action_items(_written_rollup(spark, d), _facts(spark, d), P)
 
 
+def burn_rate_vs_billing(spark: SparkSession, d: str) -> DataFrame:
+    return billing_flow.burn_rate_vs_billing(_ledger(spark, d))
+
+
+def work_to_cash(spark: SparkSession, d: str) -> DataFrame:
+    return billing_flow.work_to_cash(_ledger(spark, d))
+
+
 # Risk ------------------------------------------------------------------------
 
 def payment_variance(spark: SparkSession, d: str) -> DataFrame:

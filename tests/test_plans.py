@@ -10,7 +10,7 @@ from ledgerlens import jobs
 # plan runs that write, and the rest of the plan reads the written table.
 INTERMEDIATE = {"wip_by_project", "wip_health_report", "wip_action_items", "wip_leaders", "client_cohorts",
                 "cohort_summary", "client_grades", "grade_distribution", "portfolio_grade", "risk_health_report",
-                "grade_shares", "forecast_quarterly", "forecast_monthly", "forecast_series"}
+                "grade_shares", "month_end_close", "forecast_quarterly", "forecast_monthly", "forecast_series"}
 
 # Jobs that write files or run the change stream start Spark jobs by design.
 WRITING = INTERMEDIATE | {"ledger_ingest", "clean_ledger", "mark_overdue", "remove_invoices", "quarantine_invalid_invoices",
