@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import logging
 import os
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import tidy_title, tidy_upper
-from ledgerlens.operators import (audit, balances, billing_flow, cleaning, facts, receivables, risk, summaries, trends,
-                                  wip)
+from ledgerlens.operators import (audit, backtest, balances, billing_flow, cleaning, facts, late_payment, receivables, risk,
+                                  summaries, trends, wip)
 from ledgerlens.plans import batch, reports, sinks
 from ledgerlens.policy import DEFAULT_POLICY, EXTRACT_DATE
 from ledgerlens.session import fresh_dir
@@ -436,6 +436,23 @@ def forecast_monthly_by_sector(spark: SparkSession, d: str) -> DataFrame:
         "sector", "period", "value", "lower_bound", "upper_bound", "r_squared")
 
 
+def forecast_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """Monthly and quarterly billing forecasts from every past period, with intervals and their hit rates."""
+    return (backtest.forecast_backtest(_written_periods(spark, d, "month"), P.monthly_horizon).select(F.lit("month").alias("grain"), "*")
+            .unionByName(backtest.forecast_backtest(_written_periods(spark, d, "quarter"), P.quarterly_horizon)
+                         .select(F.lit("quarter").alias("grain"), "*")))
+
+
+def late_payment_forecast(spark: SparkSession, d: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:
+    """Learn late payment from what was known at the cutoff, store the model, and score the invoices since then."""
+    inv = copies_once(_ledger(spark, d).invoices, "invoices")
+    model = _written(spark, late_payment.learn_late_payment(inv, cutoff), "late_payment_model")
+    scored = late_payment.score_late_payment(inv, model, cutoff, AS_OF)
+    quality = _written(spark, late_payment.late_payment_quality(scored), "late_payment_quality").first()
+    logging.getLogger(__name__).info("late payment forecast: %s", quality.asDict())
+    return scored
+
+
 def client_cohorts(spark: SparkSession, d: str) -> DataFrame:
     return trends.client_cohorts(_written_facts(spark, d), P)
 
@@ -541,6 +558,30 @@ def dashboard_summary(spark: SparkSession, d: str) -> DataFrame:
                                      trends.forecast(f, "month", policy=P), trends.at_risk_clients(f, P))
 
 
+def write_chart_data(spark: SparkSession, d: str) -> DataFrame:
+    """Write the data of each chart, and the outlook, as datasets with one stamp; returns all charts' rows."""
+    monthly = _written(spark, forecast_monthly(spark, d), "monthly_forecast")
+    at_risk = at_risk_clients(spark, d).orderBy(F.col("probability").desc(), "client_name").limit(10)
+    series = reports.chart_series
+    charts = {
+        "aging_chart": series(aging_summary(spark, d), "aging_chart", "aging_bucket", {"Amount": "total_amount"}, F.col("bucket_order")),
+        "dso_trend": series(dso_trend(spark, d), "dso_trend", "period", {"DSO": "dso"}, F.col("period")),
+        "wip_leakage": series(wip_leaders(spark, d), "wip_leakage", "project_name", {"Unbilled": "unbilled_value"}, F.col("position")),
+        "risk_grades": series(grade_shares(spark, d), "risk_grades", "grade", {"Clients": "client_count"}, F.col("grade_order")),
+        "trend_analysis": series(moving_average_monthly(spark, d), "trend_analysis", "period",
+                                 {"Value": "total_amount", "Average": "moving_avg"}, F.col("period")),
+        "forecast_bars": reports.forecast_chart(monthly, "forecast_bars", anchored=False),
+        "forecast_line": reports.forecast_chart(monthly, "forecast_line", anchored=True),
+        "predictive_dashboard": series(at_risk.withColumn("risk", F.col("probability") * 100), "predictive_dashboard", "client_name",
+                                       {"Risk": "risk"}, F.struct(-F.col("risk"), "client_name")),
+    }
+    out, stamp = fresh_dir(spark, "charts"), _stamp()
+    for name, df in {**charts, "outlook": trend_insights(spark, d)}.items():
+        sinks.write_counted(df, os.path.join(out, sinks.stamped(name, stamp)))
+    schema = charts["aging_chart"].schema
+    return spark.read.schema(schema).parquet(*[os.path.join(out, sinks.stamped(name, stamp)) for name in charts])
+
+
 def run_analysis(spark: SparkSession, d: str) -> DataFrame:
     return batch.run_analysis(spark, _ledger(spark, d), fresh_dir(spark, "runs"), _stamp(), AS_OF, P)
 
@@ -575,6 +616,21 @@ def admit_invoice_batches(spark: SparkSession, d: str, state: str | None = None)
     return spark.read.schema(merged.schema).parquet(os.path.join(out, "invoices"))
 
 
+def ledger_changes_snapshot(spark: SparkSession, d: str, state: str | None = None) -> DataFrame:
+    """Every version of every invoice, so that the table after any accepted batch can be read again.
+
+    The versions and the rejected batches are stored under a new folder of the state folder, which also
+    keeps the log of changes and the stream's progress for later runs.
+    """
+    log, state = _landed(spark, d, state=state)
+    ledger = _ledger(spark, d)
+    out = os.path.join(state, "runs", datetime.now().strftime("%Y%m%d_%H%M%S_%f"))
+    admission.rejected_batches(log, ledger.projects).write.parquet(os.path.join(out, "rejected_batches"))
+    versions = admission.invoice_versions(ledger.invoices, log, ledger.projects, AS_OF)
+    versions.write.parquet(os.path.join(out, "invoice_versions"))
+    return spark.read.schema(versions.schema).parquet(os.path.join(out, "invoice_versions"))
+
+
 def rejected_invoice_batches(spark: SparkSession, d: str) -> DataFrame:
     log, _ = _landed(spark, d)
     return admission.rejected_batches(log, _ledger(spark, d).projects)

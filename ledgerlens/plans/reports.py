@@ -7,7 +7,7 @@ lists here work on a handful of rows, never on invoices or clients.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import attach, compact_currency, dollars, whole_dollars
@@ -162,3 +162,23 @@ FROM gd WHERE client_count > 0
 
 
 WIP_LEADERS_SQL, GRADE_SHARES_SQL = _chart_sql()
+
+
+def chart_series(df: DataFrame, chart: str, label: str, values: dict[str, str], order: Column) -> DataFrame:
+    """Rows (chart, series, position, label, value) of one chart: each series of ``values`` names its column."""
+    position = F.row_number().over(Window.orderBy(order))  # a chart shows few rows
+    series = F.inline(F.array(*[F.struct(F.lit(name).alias("series"), F.col(column).cast("double").alias("value"))
+                                for name, column in values.items()]))
+    return (df.withColumn("position", position).select(F.lit(chart).alias("chart"), "position", F.col(label).alias("label"), series)
+            .select("chart", "series", "position", "label", "value"))
+
+
+def forecast_chart(monthly: DataFrame, chart: str, anchored: bool) -> DataFrame:
+    """History and forecast as series; ``anchored`` forecasts start at the last historical point."""
+    past, ahead = (monthly.filter(F.col("type") == t) for t in ("Historical", "Forecast"))
+    if anchored:
+        last = past.orderBy(F.col("position").desc()).limit(1).withColumns({"lower_bound": F.col("value"), "upper_bound": F.col("value")})
+        some = ahead.agg(F.count("*").alias("n"))
+        ahead = attach(last, some).filter("n > 0").drop("n").unionByName(ahead)
+    return chart_series(past, chart, "period", {"Historical": "value"}, F.col("position")).unionByName(
+        chart_series(ahead, chart, "period", {"Forecast": "value", "Lower": "lower_bound", "Upper": "upper_bound"}, F.col("position")))

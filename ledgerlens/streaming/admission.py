@@ -21,7 +21,7 @@ import os
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import attach
@@ -116,6 +116,32 @@ def merge_changes(invoices: DataFrame, changes: DataFrame, projects: DataFrame,
     return untouched.unionByName(winners.select(*MERGED_COLUMNS))
 
 
+def invoice_versions(invoices: DataFrame, changes: DataFrame, projects: DataFrame, as_of: date = EXTRACT_DATE) -> DataFrame:
+    """Every version of every invoice: those of ``invoices`` and one for each change of an accepted batch.
+
+    ``from_batch`` wrote the version (NULL: it was there before), ``to_batch`` replaced it (NULL: it is
+    current). Only invoices that a batch names are sorted by batch; all others keep their one version.
+    """
+    accepted = batch_verdicts(changes, projects).filter(F.col("mismatched_rows") == 0).select("batch_id")
+    values = [c for c in MERGED_COLUMNS if c != "invoice_id"]
+    written = (changes.join(accepted, "batch_id", "left_semi").groupBy("invoice_id", F.col("batch_id").alias("from_batch"))
+               .agg(F.max_by(F.struct(*values), "change_id").alias("w")).select("from_batch", "invoice_id", "w.*"))
+    overdue = F.coalesce(overdue_rule(F.col("status"), F.col("due_date"), F.col("paid_date"), as_of), F.lit(False))
+    written = written.withColumn("status", F.when(overdue, F.lit("Overdue")).otherwise(F.col("status")))
+    base = invoices.dropDuplicates(["invoice_id"]).select(F.lit(None).cast("long").alias("from_batch"), *MERGED_COLUMNS)
+    named = written.select("invoice_id").distinct()
+    order = Window.partitionBy("invoice_id").orderBy("from_batch")
+    changed = base.join(named, "invoice_id", "left_semi").unionByName(written).withColumn("to_batch", F.lead("from_batch").over(order))
+    same = base.join(named, "invoice_id", "left_anti").withColumn("to_batch", F.lit(None).cast("long"))
+    return changed.unionByName(same).select("from_batch", "to_batch", *MERGED_COLUMNS)
+
+
+def invoices_after(versions: DataFrame, batch_id: int) -> DataFrame:
+    """The invoice table as it stood after an accepted batch."""
+    return versions.filter((F.col("from_batch").isNull() | (F.col("from_batch") <= batch_id))
+                           & (F.col("to_batch").isNull() | (F.col("to_batch") > batch_id))).select(*MERGED_COLUMNS)
+
+
 def latest_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """The totals written by the last refreshed epoch."""
     totals = spark.read.parquet(os.path.join(state_dir, "totals"))
@@ -197,3 +223,16 @@ SELECT s.aging_bucket, COALESCE(b.n, 0) AS invoice_count, COALESCE(b.amt, 0)::DE
        COALESCE(round_even(COALESCE(b.amt, 0)::DOUBLE / NULLIF(tot.t::DOUBLE, 0) * 100 * 100, 0) / 100, 0.0) AS percentage
 FROM spine s LEFT JOIN b USING (aging_bucket) CROSS JOIN tot
 """
+
+LEDGER_CHANGES_SNAPSHOT_SQL = _ACCEPTED_CHANGES_CTE + r"""
+, ver AS (SELECT batch_id AS from_batch, invoice_id, arg_max(ch, change_id) AS w FROM ch
+          WHERE batch_id IN (SELECT batch_id FROM v WHERE mismatched_rows = 0) GROUP BY ALL),
+allv AS (SELECT NULL::BIGINT AS from_batch, * FROM base UNION ALL
+         SELECT from_batch, invoice_id, w.invoice_number, w.client_id, w.project_id, w.invoice_amount, w.invoice_date, w.due_date,
+                w.paid_date, w.paid_amount,
+                CASE WHEN lower(regexp_replace(w.status, '^\s+|\s+$', '', 'g')) = 'pending' AND w.due_date < DATE '2026-01-01'
+                          AND w.paid_date IS NULL THEN 'Overdue' ELSE w.status END
+         FROM ver)
+SELECT from_batch, LEAD(from_batch) OVER (PARTITION BY invoice_id ORDER BY from_batch NULLS FIRST) AS to_batch, * EXCLUDE (from_batch)
+FROM allv
+"""
