@@ -23,7 +23,7 @@ from ledgerlens.plans import batch, reports, sinks
 from ledgerlens.policy import DEFAULT_POLICY, EXTRACT_DATE
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources.ledger import Ledger, copies_once, load_ledger
-from ledgerlens.streaming import admission
+from ledgerlens.streaming import admission, invoice_store
 
 AS_OF = EXTRACT_DATE
 P = DEFAULT_POLICY
@@ -603,17 +603,17 @@ def _landed(spark: SparkSession, d: str, on_epoch=None, state: str | None = None
 def admit_invoice_batches(spark: SparkSession, d: str, state: str | None = None) -> DataFrame:
     """Apply the change feed to the invoices; returns the merged table as stored.
 
-    The state folder keeps the log of changes and the stream's progress: with the same folder a
-    later run reads only what is new. Each run stores the merged invoices and the rejected batches
-    under a new folder in it.
+    The state folder keeps the log of changes, the stream's progress and the merged table: with the same
+    folder a later run reads only new changes, and rewrites only the parts of the table that they touch. Each
+    run stores the rejected batches under a new folder in it.
     """
     log, state = _landed(spark, d, state=state)
     ledger = _ledger(spark, d)
     out = os.path.join(state, "runs", datetime.now().strftime("%Y%m%d_%H%M%S_%f"))
     admission.rejected_batches(log, ledger.projects).write.parquet(os.path.join(out, "rejected_batches"))
-    merged = admission.merge_changes(ledger.invoices, log, ledger.projects, AS_OF)
-    merged.write.parquet(os.path.join(out, "invoices"))
-    return spark.read.schema(merged.schema).parquet(os.path.join(out, "invoices"))
+    store = os.path.join(state, "invoices")
+    invoice_store.apply_changes(spark, ledger.invoices, ledger.projects, state, store, AS_OF)
+    return invoice_store.read_invoices(spark, store)
 
 
 def ledger_changes_snapshot(spark: SparkSession, d: str, state: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.expressions import (
     aging_bucket, days_since, month_label, quarter_label, round_even, tidy_title, tidy_upper,
 )
-from ledgerlens.operators.facts import invoice_facts
+from ledgerlens.operators.facts import HELPER_COLUMNS, invoice_facts
 from ledgerlens.policy import DEFAULT_POLICY, EXTRACT_DATE, Policy
 from ledgerlens.sources.ledger import Ledger, copies_once
 from ledgerlens.sources.schemas import COPY_KEYS
@@ -54,12 +54,21 @@ def clean_work(work: DataFrame, as_of: date = EXTRACT_DATE) -> DataFrame:
 
 def clean_ledger(ledger: Ledger, as_of: date = EXTRACT_DATE) -> Ledger:
     """Every table through its cleaner. Invoices without a known client and project have no facts to
-    clean by and are left out, as in every report."""
-    invoices = clean_invoices(invoice_facts(ledger, as_of))
+    clean by and are left out, as in every report; :func:`invoices_left_out` has them."""
+    invoices = clean_invoices(invoice_facts(ledger, as_of)).drop(*HELPER_COLUMNS)
     return Ledger(clean_clients(ledger.clients), clean_projects(ledger.projects), invoices,
                   clean_work(ledger.work, as_of))
 
 
+def invoices_left_out(ledger: Ledger) -> DataFrame:
+    """Invoices (copies once) whose client or project is unknown, with the ``reason``."""
+    clients = ledger.clients.select("client_id", F.lit(True).alias("has_client"))
+    projects = ledger.projects.select("project_id", F.lit(True).alias("has_project"))
+    joined = copies_once(ledger.invoices, "invoices").join(clients, "client_id", "left").join(projects, "project_id", "left")
+    reason = F.when(F.col("has_client").isNull(), F.lit("unknown client")).when(F.col("has_project").isNull(), F.lit("unknown project"))
+    return joined.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(*ledger.invoices.columns, "reason")
+
+
 def quality_profile(ledger: Ledger) -> DataFrame:
     """Per (table, column): rows, columns, NULLs, NULL percentage and repeated rows of the table.
 

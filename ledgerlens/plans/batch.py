@@ -34,11 +34,18 @@ def ingest_ledger(spark: SparkSession, source_root: str, out_root: str, fmt: str
 
 
 def clean_ledger_tables(spark: SparkSession, ledger: Ledger, out_root: str, as_of: date = EXTRACT_DATE) -> DataFrame:
-    """Run every cleaner and write the four cleaned tables; returns (table_name, rows_written)."""
-    cleaned = cleaning.clean_ledger(ledger, as_of)
-    rows = [(name, sinks.write_counted(df, os.path.join(out_root, f"{name}.parquet")))
-            for name, df in cleaned.tables().items()]
-    return spark.createDataFrame(rows, "table_name string, rows_written bigint")
+    """Run every cleaner and write the four cleaned tables, and apart the invoices that could not be cleaned.
+
+    Returns for each table ``rows_read``, ``rows_written``, ``rows_left_out`` and ``rows_repeated``, the copies
+    that were dropped; the last three add up to the first.
+    """
+    left_out = sinks.write_counted(cleaning.invoices_left_out(ledger), os.path.join(out_root, "invoices_left_out.parquet"))
+    rows = []
+    for name, df in cleaning.clean_ledger(ledger, as_of).tables().items():
+        read, kept = ledger.tables()[name].count(), sinks.write_counted(df, os.path.join(out_root, f"{name}.parquet"))
+        out = left_out if name == "invoices" else 0
+        rows.append((name, read, kept, out, read - kept - out))
+    return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint, rows_left_out bigint, rows_repeated bigint")
 
 
 def run_analysis(spark: SparkSession, ledger: Ledger, out_root: str, stamp: str, as_of: date = EXTRACT_DATE,
