@@ -56,10 +56,13 @@ def secret_spans(text: str, encoding, chars_per_token: float = 2.0) -> list[tupl
     if "AKIA" in text:
         spans += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    based = list(spans)
+    based, passed, reach = sorted(spans), 0, 0
     for m in STRING.finditer(text):
+        while passed < len(based) and based[passed][0] < m.end():  # both lists ascend, so each is walked once
+            reach = max(reach, based[passed][1])
+            passed += 1
         s = m[0]
-        if KNOWN.fullmatch(s) or any(a < m.end() and m.start() < b for a, b, _ in based):
+        if reach > m.start() or KNOWN.fullmatch(s):
             continue
         if len(s) / len(encoding.encode_ordinary(s)) < chars_per_token:
             spans.append((m.start(), m.end(), "random"))
