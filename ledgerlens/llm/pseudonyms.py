@@ -10,6 +10,7 @@ get a keyed digest instead.
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,13 +55,22 @@ def _digits(number: Column, format_name: str, key: str) -> Column:
     def size(n: Column) -> Column:
         return F.rpad(F.lit("1"), n + 1, "0").cast("long")
 
-    n = F.length(number)
-    half = F.floor(n / 2).cast("int")
-    return F.lpad(permuted(number.cast("long"), size(half), size(n - half), format_name, key).cast("string"), n, "0")
+    def parts(x: Column) -> Column:
+        n = F.length(x)
+        half = F.floor(n / 2).cast("int")
+        return F.struct(n.alias("n"), x.cast("long").alias("value"), size(half).alias("left"), size(n - half).alias("right"))
+
+    return _once(_once(number, parts), lambda p: F.lpad(
+        permuted(p["value"], p["left"], p["right"], format_name, key).cast("string"), p["n"], "0"))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _refilled(form: Column, digits: Column) -> Column:
-    """``form`` with its digits replaced in turn by ``digits``."""
+    """``form`` with its digits replaced in turn by ``digits``, a column that is cheap to read again."""
     def step(s: Column, c: Column) -> Column:
         digit = c.between("0", "9")
         return F.struct(F.concat(s["text"], F.when(digit, F.substring(digits, s["n"] + 1, F.lit(1))).otherwise(c)).alias("text"),
@@ -123,16 +133,17 @@ def pseudonym(found: Column, kind: Column, key: str) -> Column:
     new_day = permuted(day, *(F.lit(n).cast("long") for n in DAYS), "date", key)
     # The country code of a phone number and everything but the digits stay.
     local = F.right(digits, F.lit(10))
-    phone = _refilled(found, F.concat(F.left(digits, F.length(digits) - 10), _digits(local, "phone", key)))
+    phone = _once(F.concat(F.left(digits, F.length(digits) - 10), _digits(local, "phone", key)), lambda new: _refilled(found, new))
     # A card number's last digit checks the others: it follows from the permuted ones.
     body = _digits(F.left(digits, F.length(digits) - 1), "card", key)
-    checked = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))),
-                       lambda n: F.call_function("luhn_check", n))[0]
+    checked = _once(body, lambda b: F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(b, d.cast("string"))),
+                                             lambda n: F.call_function("luhn_check", n))[0])
+    card = _once(checked, lambda new: _refilled(found, new))
     mail = F.concat(F.left(F.sha2(F.concat_ws("|", F.lit(key), F.lit("mail"), F.lower(found)), 256), F.lit(16)),
                     F.lit("@mail.invalid"))
     return (F.when(kind == "mail", mail).when(kind == "address", new_address)
             .when(kind == "date", F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), new_day.cast("int")), "yyyy-MM-dd"))
-            .when(kind == "phone", phone).when(kind == "card", _refilled(found, checked)).otherwise(found))
+            .when(kind == "phone", phone).when(kind == "card", card).otherwise(found))
 
 
 def pseudonymized(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
