@@ -53,7 +53,7 @@ def apply_changes(spark: SparkSession, invoices: DataFrame, projects: DataFrame,
     that a batch with new rows names is merged again from all of its batches.
     """
     epochs = spark.read.parquet(log_path(state_dir)).select("epoch", "batch_id")
-    last = epochs.agg(F.max("epoch")).first()[0]
+    last = epochs.agg(F.coalesce(F.max("epoch"), F.lit(-1))).first()[0]  # an arrival may be empty
     log, before = read_log(spark, state_dir), current_version(spark, store)
     known = {r["bucket"]: r for r in before.collect()} if before else {}
     version, covered = (next(iter(known.values()))[c] for c in ("version", "last_epoch")) if known else (0, -1)
