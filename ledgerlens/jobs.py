@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import tidy_title, tidy_upper
-from ledgerlens.operators import (audit, backtest, balances, billing_flow, cleaning, facts, late_payment, receivables, risk,
-                                  summaries, trends, wip)
+from ledgerlens.operators import (audit, backtest, balances, billing_flow, cash_forecast, cleaning, facts, invoicing, late_payment,
+                                  receivables, risk, summaries, trends, wip)
 from ledgerlens.plans import batch, reports, sinks
 from ledgerlens.policy import DEFAULT_POLICY, EXTRACT_DATE
 from ledgerlens.session import fresh_dir
-from ledgerlens.sources.ledger import Ledger, copies_once, load_ledger
+from ledgerlens.sources.ledger import Ledger, copies_once, load_ledger, read_invoice_changes, read_table, table_path
 from ledgerlens.streaming import admission, invoice_store
 
 AS_OF = EXTRACT_DATE
@@ -453,6 +453,19 @@ def late_payment_forecast(spark: SparkSession, d: str, cutoff: date = date(2025,
     return scored
 
 
+def cash_inflow_forecast(spark: SparkSession, d: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:
+    """Each client's cash in the six months from the cutoff on, from what was known then; the quality reached is stored and logged."""
+    inv = copies_once(_ledger(spark, d).invoices, "invoices")
+    days = _written(spark, cash_forecast.payment_days(inv, cutoff), "payment_days")
+    habits = _written(spark, cash_forecast.client_habits(days), "payment_habits")
+    curve = _written(spark, cash_forecast.payment_curve(days, habits), "payment_curve")
+    expected = cash_forecast.expected_cash(days, habits, curve, cutoff)
+    forecast = _written(spark, cash_forecast.with_actual_cash(expected, inv, cutoff), "cash_forecast")
+    quality = _written(spark, cash_forecast.cash_quality(forecast), "cash_forecast_quality").first()
+    logging.getLogger(__name__).info("cash forecast: %s", quality.asDict())
+    return forecast
+
+
 def client_cohorts(spark: SparkSession, d: str) -> DataFrame:
     return trends.client_cohorts(_written_facts(spark, d), P)
 
@@ -489,6 +502,26 @@ def trend_insights(spark: SparkSession, d: str) -> DataFrame:
     return reports.trend_insights(direction, trends.forecast(f, "quarter", policy=P), at_risk, cohorts, advice)
 
 
+# Billing ---------------------------------------------------------------------
+
+def bill_unbilled_work(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Invoice the unbilled work and return the new invoices.
+
+    Writes to ``out``, a new folder unless given: the new invoices, the invoice table with them, all work entries
+    with the billed ones marked, and the entries held back with the reason.
+    """
+    ledger, out = _ledger(spark, d), out or fresh_dir(spark, "billing")
+    changes = read_invoice_changes(spark, table_path(d, "invoice_changes"))
+    new = invoicing.invoices_for_work(ledger, changes, AS_OF)
+    new.write.parquet(table_path(out, "new_invoices"))
+    new = spark.read.schema(new.schema).parquet(table_path(out, "new_invoices"))
+    invoicing.with_new_invoices(ledger.invoices, new).write.parquet(table_path(out, "invoices"))
+    invoicing.with_work_billed(ledger, new).write.parquet(table_path(out, "unbilled_work"))
+    work = read_table(spark, table_path(out, "unbilled_work"), "unbilled_work", fill_missing=False)
+    invoicing.held_back(ledger, work).write.parquet(table_path(out, "work_held_back"))
+    return new
+
+
 # Reports and outputs ---------------------------------------------------------
 
 def _summary(spark: SparkSession, d: str) -> DataFrame:

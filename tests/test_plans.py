@@ -17,7 +17,7 @@ WRITING = INTERMEDIATE | {"ledger_ingest", "clean_ledger", "mark_overdue", "remo
            "write_ar_snapshot", "write_risk_report", "write_wip_report", "write_executive_summary", "run_analysis",
            "admit_invoice_batches", "rejected_invoice_batches", "aging_after_changes", "executive_summary",
            "trend_insights", "recommendations", "dashboard_summary", "forecast_backtest", "late_payment_forecast",
-           "write_chart_data", "ledger_changes_snapshot"}
+           "write_chart_data", "ledger_changes_snapshot", "cash_inflow_forecast", "bill_unbilled_work"}
 
 READ_ONLY = sorted(
     name for name, fn in vars(jobs).items()
