@@ -38,9 +38,11 @@ def _windows(items: DataFrame, item_id: str, text: str, size: int) -> DataFrame:
 def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    item_id: str = "item_id", item_text: str = "text", window: int = 10,
                    block_bytes: int = 64 << 20) -> tuple[DataFrame, DataFrame]:
-    """Every place where a document has a window of an item (``id_col``, ``start``, ``length``, ``window``),
+    """Every place where a document has a window of an item (``doc``, ``text_hash``, ``start``, ``length``, ``window``),
     and which items have each window (``window``, ``item``).
 
+    A document is told by its id, which may be NULL or repeated, and the hash of its text.
+
     Windows are broadcast in blocks of at most about ``block_bytes``; a larger benchmark takes more
     passes over the documents, not a larger broadcast. Hits are written once, so all passes are done
     when this returns.
@@ -48,7 +50,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
     windows = written(_windows(items, item_id, item_text, window), "benchmark_windows")
     total = windows.agg(F.sum(F.length("window") * 2 + 64)).first()[0] or 0
     blocks = int(total // block_bytes) + 1
-    texts = docs.select(F.col(id_col).alias("doc"), _words(text_col).alias("w"))
+    texts = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("text_hash"), _words(text_col).alias("w"))
 
     def block(df: DataFrame, key: str, i: int) -> DataFrame:
         return df if blocks == 1 else df.filter(F.pmod(F.xxhash64(key), F.lit(blocks)) == i)
@@ -66,7 +68,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
                       .select("window", F.col("n").cast("int").alias("length"), F.col("r.word").alias("rarest"), "r.before"),
                       "rarest_words")
 
-    places = texts.select("doc", "w", F.posexplode("w").alias("at", "word"))
+    places = texts.select("doc", "text_hash", "w", F.posexplode("w").alias("at", "word"))
     found = []
     for i in range(blocks):
         a = F.broadcast(block(anchors, "window", i))
@@ -75,9 +77,14 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
                                  & (start >= 0) & (start + F.col("length") <= F.size("w"))
                                  & (F.array_join(F.slice("w", F.greatest(start, F.lit(0)) + 1, F.col("length")), " ")
                                     == F.col("window")))
-                     .select("doc", start.alias("start"), "length", "window"))
+                     .select("doc", "text_hash", start.alias("start"), "length", "window"))
     hits = written(reduce(DataFrame.unionByName, found), "benchmark_hits")
-    return hits.withColumnRenamed("doc", id_col), windows.select("window", "item").distinct()
+    return hits, windows.select("window", "item").distinct()
+
+
+def _same(a: DataFrame, b: DataFrame, id_col: str = "doc", text_hash: Column | None = None) -> Column:
+    """Whether a row of ``a`` is the document of a row of ``b``."""
+    return a[id_col].eqNullSafe(b["doc"]) & ((a["text_hash"] if text_hash is None else text_hash) == b["text_hash"])
 
 
 def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -88,20 +95,23 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     a window), ``n_items``, ``items_sha256`` (hex digest of the items' ids, sorted as strings and joined
     by commas) and ``contaminated``. Words are runs of digits, letters and characters beyond ASCII, with
     A-Z in lower case. A NULL or empty text has no words; items without words or id match nothing.
-    Rows that repeat an id are judged together. Empty tables on either side give no hits.
+    Every row is judged by its own text, also where ids are NULL or repeated. Empty tables on either side
+    give no hits.
     """
     hits, window_items = benchmark_hits(docs, items, id_col, text_col, item_id, item_text, window)
-    covered = (hits.select(id_col, "start", "length").distinct()
-               .select(id_col, F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("at"))
-               .distinct().groupBy(id_col).agg(F.count("*").alias("n_hit")))
-    named = (hits.select(id_col, "window").distinct().join(window_items, "window").select(id_col, "item").distinct()
-             .groupBy(id_col).agg(F.count("item").alias("n_items"),
-                                  F.array_join(F.sort_array(F.collect_list("item")), ",").alias("ids")))
-    sizes = docs.select(id_col, F.size(_words(text_col)).cast(T.LongType()).alias("n_words"))
-    found = covered.join(named, id_col)
+    row = ["doc", "text_hash"]
+    covered = (hits.select(*row, "start", "length").distinct()
+               .select(*row, F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("at"))
+               .distinct().groupBy(*row).agg(F.count("*").alias("n_hit")))
+    named = (hits.select(*row, "window").distinct().join(window_items, "window").select(*row, "item").distinct()
+             .groupBy(*row).agg(F.count("item").alias("n_items"),
+                                F.array_join(F.sort_array(F.collect_list("item")), ",").alias("ids")))
+    sizes = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("text_hash"),
+                        F.size(_words(text_col)).cast(T.LongType()).alias("n_words"))
+    found = covered.join(named, _same(covered, named)).select(covered["*"], "n_items", "ids")
     n_hit = F.coalesce("n_hit", F.lit(0))
-    return sizes.join(found, id_col, "left").select(
-        id_col, "n_words", n_hit.alias("n_hit"), F.coalesce("n_items", F.lit(0)).alias("n_items"),
+    return sizes.join(found, _same(sizes, found), "left").select(
+        sizes["doc"].alias(id_col), "n_words", n_hit.alias("n_hit"), F.coalesce("n_items", F.lit(0)).alias("n_items"),
         F.sha2(F.coalesce("ids", F.lit("")), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
 
 
@@ -109,7 +119,8 @@ def without_benchmark_passages(docs: DataFrame, items: DataFrame, id_col: str =
                                text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that have a passage of an item, all columns kept."""
     hits, _ = benchmark_hits(docs, items, id_col, text_col)
-    return docs.join(hits.select(id_col).distinct(), id_col, "left_anti").select(*docs.columns)
+    found = hits.select("doc", "text_hash").distinct()
+    return docs.join(found, _same(docs, found, id_col, F.xxhash64(docs[text_col])), "left_anti")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

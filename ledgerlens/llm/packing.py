@@ -2,10 +2,9 @@
 
 Each task tokenizes its documents and routes each one to the smallest context size
 that holds it. Documents longer than the largest size fill whole windows of that size,
-and their rest is routed like a short document. Every size packs its own windows; when
-a task's documents are used up, the open windows are filled from the shorter sizes, so
-the largest sizes are completed first. What is then left is cut into windows of powers
-of two, so no sequence needs padding.
+and their rest is routed like a short document. Every size packs its own windows of
+whole documents and fills the gaps behind long ones from the shorter sizes. What is
+left at a task's end is cut into windows of powers of two, so no sequence needs padding.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from bisect import bisect_left, insort
 from collections import deque
 from collections.abc import Iterator
 
@@ -90,55 +90,89 @@ def _as_bytes(ids: list[int]) -> bytes:
 
 
 class Packer:
-    """Packs pieces of documents into full windows of each context size.
+    """Packs documents into full windows of each context size, cutting few that fit one.
 
-    A piece is (document id, start, ids as bytes, tokens of its document). Open windows hold
-    less than one window per size, so memory doesn't grow with the number of documents.
+    A piece is (document id, start, ids as bytes, tokens of its document). A size makes a window once ``ahead``
+    windows' worth of its documents wait: with that many lengths to choose from, one or two of them nearly always
+    fill what is left of a window exactly. Memory doesn't grow with the number of documents.
     """
 
-    def __init__(self, sizes: tuple[int, ...]):
-        self.sizes = sorted(sizes)
-        self.open: dict[int, deque] = {s: deque() for s in self.sizes}
+    def __init__(self, sizes: tuple[int, ...], ahead: int = 64):
+        self.sizes, self.ahead = sorted(sizes), ahead
+        self.waiting: dict[int, deque] = {}  # pieces by their length
+        self.lengths: list[int] = []  # those lengths in order
         self.held = dict.fromkeys(self.sizes, 0)
 
+    def _size_for(self, length: int) -> int:
+        return next(s for s in self.sizes if length <= s)
+
+    def _put(self, doc, start: int, ids: bytes, total: int) -> None:
+        n = len(ids) // 4
+        if n not in self.waiting:
+            insort(self.lengths, n)
+            self.waiting[n] = deque()
+        self.waiting[n].append((doc, start, ids, total))
+        self.held[self._size_for(n)] += n
+
+    def _get(self, n: int) -> tuple:
+        piece = self.waiting[n].popleft()
+        if not self.waiting[n]:
+            del self.waiting[n], self.lengths[bisect_left(self.lengths, n)]
+        self.held[self._size_for(n)] -= n
+        return piece
+
     def add(self, doc, ids: bytes) -> Iterator[tuple[int, list]]:
-        """Take one document; yield (size, pieces) for each window that it completes."""
+        """Take one document; yield (size, pieces) for each window that is now complete."""
         total, start, largest = len(ids) // 4, 0, self.sizes[-1]
         while total - start >= largest:
             yield largest, [(doc, start, ids[4 * start:4 * (start + largest)], total)]
             start += largest
         if start == total:
             return
-        size = next(s for s in self.sizes if total - start <= s)
-        self.open[size].append((doc, start, ids[4 * start:], total))
-        self.held[size] += total - start
-        if self.held[size] >= size:
-            yield size, self._take(size, size)
-
-    def _take(self, size: int, room: int) -> list:
-        """Up to ``room`` tokens from a size's waiting pieces; the last piece is cut to fit."""
-        taken, waiting = [], self.open[size]
-        while room and waiting:
-            doc, start, ids, total = waiting.popleft()
-            n = min(room, len(ids) // 4)
-            taken.append((doc, start, ids[:4 * n], total))
-            if 4 * n < len(ids):
-                waiting.appendleft((doc, start + n, ids[4 * n:], total))
-            room -= n
-            self.held[size] -= n
-        return taken
+        self._put(doc, start, ids[4 * start:], total)
+        size = self._size_for(total - start)
+        if self.held[size] >= self.ahead * size:
+            yield self._window(size)
+
+    def _fitting(self, room: int) -> tuple[int, ...]:
+        """Lengths to take next: those that fill the room exactly if one or two do, else the longest that fits."""
+        if room in self.waiting:
+            return room,
+        for i in range(bisect_left(self.lengths, room) - 1, -1, -1):
+            n = self.lengths[i]
+            if 2 * n < room:
+                break
+            if room - n in self.waiting and (2 * n != room or len(self.waiting[n]) > 1):
+                return n, room - n
+        at = bisect_left(self.lengths, room)
+        return (self.lengths[at - 1],) if at else ()
+
+    def _window(self, size: int) -> tuple[int, list]:
+        """Pieces that fill a window; the gap behind long documents goes to those of shorter sizes.
+
+        Where every document left is longer than the gap, the window takes the next size. Only the largest is
+        filled by a cut.
+        """
+        pieces, room = [], size
+        while room:
+            for n in (fitting := self._fitting(room)):
+                pieces.append(self._get(n))
+                room -= n
+            larger = next((s for s in self.sizes if s > size), None)
+            if not fitting and larger and sum(self.held.values()) >= room + larger - size:
+                size, room = larger, room + larger - size
+            elif not fitting:
+                doc, start, ids, total = self._get(self.lengths[0])
+                pieces.append((doc, start, ids[:4 * room], total))
+                self._put(doc, start + room, ids[4 * room:], total)
+                room = 0
+        return size, pieces
 
     def rest(self) -> Iterator[tuple[int, list]]:
-        """The windows left at the end: long ones filled from shorter sizes, then powers of two."""
-        left = sum(self.held.values())
-        while left:
+        """The windows left at the end: the longest sizes first, then powers of two."""
+        while left := sum(self.held.values()):
             size = next((s for s in reversed(self.sizes) if s <= left), 1 << (left.bit_length() - 1))
-            pieces, room = [], size
-            for s in reversed(self.sizes):
-                pieces += (got := self._take(s, room))
-                room -= sum(len(p[2]) // 4 for p in got)
-            left -= size
-            yield size, pieces
+            yield self._window(size)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",

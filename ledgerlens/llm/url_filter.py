@@ -31,6 +31,11 @@ def path_of(url: Column | str) -> Column:
     return F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def after_host(url: Column | str) -> Column:
+    """All that follows the host: path, query and fragment."""
+    return F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)", 1)
+
+
 def _fitting_rule(rules, value) -> Column:
     """``value(rule)`` of the longest rule that fits ``host`` and ``path``."""
     found = F.lit(None).cast("string")
@@ -69,7 +74,7 @@ def judge_urls(pages: DataFrame, rules=RULES, id_col: str = "page_id", url_col:
     """Judge every URL: ``id_col``, ``host``, ``path``, ``rule``, ``verdict`` and ``score``.
 
     ``rule`` is the longest fitting rule as ``host`` and path joined, or NULL. ``score`` is the mean
-    log-likelihood difference per character (above 0: like accepted URLs). Where no rule fits, the
+    log-likelihood difference per character of all that follows ``://`` (above 0: like accepted URLs). Where no rule fits, the
     verdict is ``allow`` from the threshold on. A NULL URL, or one without ``://``, has an empty host
     and path, a NULL score and the verdict ``block``. Without accepted or without rejected URLs there
     is nothing to compare, and the threshold is 0. Every row is judged by itself, repeated ones too.
@@ -78,12 +83,12 @@ def judge_urls(pages: DataFrame, rules=RULES, id_col: str = "page_id", url_col:
     scored by broadcast, as nearly every URL has them; the others by a shuffle.
     """
     rows = pages.select(id_col, F.coalesce(host_of(url_col), F.lit("")).alias("host"),
-                        F.coalesce(path_of(url_col), F.lit("")).alias("path"))
+                        F.coalesce(path_of(url_col), F.lit("")).alias("path"), F.coalesce(after_host(url_col), F.lit("")).alias("rest"))
     rows = written(rows.select(F.monotonically_increasing_id().alias("row"), "*",
                                _fitting_rule(rules, lambda r: r[1] + r[2]).alias("rule"),
                                _fitting_rule(rules, lambda r: r[0]).alias("ruled")), "urls")
-    text = F.concat(F.lit(START * order), F.col("host"), F.col("path"), F.lit(END))
-    chars = rows.filter("host != '' or path != ''").select("row", "ruled", F.split(text, "").alias("c"))
+    text = F.concat(F.lit(START * order), F.col("host"), F.col("rest"), F.lit(END))
+    chars = rows.filter("host != '' or rest != ''").select("row", "ruled", F.split(text, "").alias("c"))
     grams = chars.select("row", "ruled", "c", F.explode(F.sequence(F.lit(1), F.size("c") - order)).alias("i")) \
         .select("row", "ruled", F.array_join(F.slice("c", F.col("i"), F.lit(order + 1)), "").alias("gram"))
     counts = written(grams.groupBy("gram").agg(

@@ -108,6 +108,43 @@ def test_benchmark_passages(spark, rows):
     assert decontamination.contamination(frame(spark, rows), items.limit(0)).filter("contaminated").count() == 0
 
 
+def test_benchmark_passages_without_ids(spark):
+    passage = prose(5, 15)
+    docs = [(None, passage), (None, prose(6, 15)), (1, f"x {passage}"), (1, prose(7, 15)), (None, passage), (2, None)]
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    got = decontamination.contamination(frame(spark, docs), items).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_hit"]) for r in got) == \
+        [(0, 15, 0), (0, 15, 15), (0, 15, 15), (1, 15, 0), (1, 16, 15), (2, 0, 0)]
+    kept = decontamination.without_benchmark_passages(frame(spark, docs), items)
+    assert kept.columns == frame(spark, docs).columns
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == [(0, prose(6, 15)), (1, prose(7, 15)), (2, "")]
+
+
+def test_packing_keeps_documents_whole():
+    r = random.Random(4)
+    lengths = [min(int(r.lognormvariate(5.5, 1)) + 1, 9000) for _ in range(20_000)]
+    packer, pieces = packing.Packer((512, 1024, 2048, 4096)), {}
+
+    def take(windows):
+        for size, window in windows:
+            assert sum(len(ids) // 4 for _, _, ids, _ in window) == size
+            for doc, start, ids, total in window:
+                assert total == lengths[doc]
+                pieces.setdefault(doc, []).append((start, len(ids) // 4))
+
+    for doc, n in enumerate(lengths):
+        take(packer.add(doc, bytes(4 * n)))
+    take(packer.rest())
+    for doc, n in enumerate(lengths):
+        at = 0
+        for start, length in sorted(pieces[doc]):
+            assert start == at
+            at += length
+        assert at == n
+    cut = sum(len(pieces[doc]) > 1 for doc, n in enumerate(lengths) if n <= 4096)
+    assert cut < 0.02 * len(lengths)
+
+
 def test_packing_round_trip(spark, rows, tokenizer_dir):
     from tokenizers import Tokenizer
 
@@ -200,6 +237,12 @@ def test_urls(spark):
     assert [r["verdict"] for r in got][:1] + [r["verdict"] for r in got][2:] == ["block", "allow", "block", "block", "block", "allow"]
 
 
+def test_urls_that_differ_in_their_query(spark):
+    urls = [f"http://w{i}.org/a?lang=en" for i in range(20)] + [f"http://w{i}.com/de/?lang=xx" for i in range(20)] + ["http://n.net/a?lang=en", "http://n.net/a?lang=xx"]
+    got = by_id(url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")), "page_id")
+    assert got[40]["path"] == got[41]["path"] == "/a" and got[40]["score"] > got[41]["score"]
+
+
 def test_licences(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c.txt", "x"), ("a/d.txt", "text\nLicensed under the Apache License, Version 2.0."),
              ("e/f.txt", "licence to fish"), (None, None), ("g.txt", "")]
