@@ -3,8 +3,8 @@
 Most words of a corpus are repeats. The words that make up a given share of it are counted over all
 documents and compiled, with the token ids of each, into a minimal acyclic automaton: words share their
 prefixes and suffixes, and the numbers on a word's transitions add up to its place in the table of ids.
-The automaton is one file, which every worker maps into memory. Each batch looks up its distinct words in
-it together; a word that is not in the lexicon goes through the vocabulary's merges, so the ids are always
+The automaton is one file, which every worker maps into memory. Each piece of a batch looks up its distinct words
+in it together; a word that is not in the lexicon goes through the vocabulary's merges, so the ids are always
 those of the tokenizer.
 """
 
@@ -14,8 +14,8 @@ import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ from ledgerlens.session import fresh_dir
 
 # Longer words, in bytes, are always merged; with the share this bounds the lexicon.
 LONGEST = 64
+# Characters encoded, and ids decoded, at once: a worker's memory beside the rows that Spark hands it.
+PIECE = 500_000
 
 
 def compile_lexicon(entries: Iterable[tuple[bytes, list[int]]]) -> bytes:
@@ -133,27 +135,39 @@ def publish_lexicon(words: DataFrame, tokenizer: str) -> str:
     return path.rsplit("/", 1)[-1]
 
 
+def encoded_pieces(batches: Iterator[pa.RecordBatch], lexicon: Lexicon, bpe: byte_bpe.ByteBpe) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Batches of ids and texts as pairs of ids and token ids, a piece of each batch at a time."""
+    for batch in byte_bpe.pieces_of(batches, PIECE):
+        starts, numbers, distinct = byte_bpe.words(batch.column(1))
+        place = lexicon.numbers(distinct)
+        new = place < 0
+        place[new] = len(lexicon.tokens.starts) - 1 + np.arange(new.sum())
+        merged = bpe.ids(distinct.filter(pa.array(new)))
+        tokens = byte_bpe.joined(lexicon.tokens, merged).take(place[numbers])
+        yield batch.column(0), byte_bpe.binary(tokens.starts[starts], tokens.values)
+
+
+def decoded_pieces(batches: Iterator[pa.Array], bpe: byte_bpe.ByteBpe) -> Iterator[pa.Array]:
+    """The texts of batches of token ids, a piece of each batch at a time."""
+    for batch in batches:
+        for piece in byte_bpe.slices(batch, pc.binary_length(batch), 4 * PIECE):
+            yield pa.array([bpe.decode(np.frombuffer(b.as_buffer(), np.uint32)) for b in piece], pa.string())
+
+
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
            share: float = 1e-5) -> DataFrame:
     """``id_col`` and ``token_ids`` (little-endian unsigned 32-bit numbers) of each document.
 
     ``tokenizer`` is the file of a byte-level BPE vocabulary that every worker can read. A NULL or empty
     text has no tokens. Every input row gives a row, repeated and NULL ids too; other columns are ignored;
-    an empty table gives no rows. Texts may be of any length; a batch's distinct words are held at once.
+    an empty table gives no rows. Texts may be of any length; a piece's distinct words are held at once.
     """
     name = publish_lexicon(frequent_words(docs, text_col, share), tokenizer)
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("token_ids", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, bpe = Lexicon(SparkFiles.get(name)), byte_bpe.load(tokenizer)
-        for batch in byte_bpe.pieces_of(batches):
-            starts, numbers, distinct = byte_bpe.words(batch.column(1))
-            place = lexicon.numbers(distinct)
-            new = place < 0
-            place[new] = len(lexicon.tokens.starts) - 1 + np.arange(new.sum())
-            merged = bpe.ids(distinct.filter(pa.array(new)))
-            tokens = byte_bpe.joined(lexicon.tokens, merged).take(place[numbers])
-            yield pa.RecordBatch.from_arrays([batch.column(0), byte_bpe.binary(tokens.starts[starts], tokens.values)], names=schema.names)
+        for ids, tokens in encoded_pieces(batches, Lexicon(SparkFiles.get(name)), byte_bpe.load(tokenizer)):
+            yield pa.RecordBatch.from_arrays([ids, tokens], names=schema.names)
 
     importable(docs.sparkSession)
     return docs.select(id_col, text_col).mapInArrow(run, schema)
@@ -161,11 +175,9 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
 
 def decoded(ids: Column | str, tokenizer: str) -> Column:
     """The text of a column of token ids, special tokens included; bytes that are no UTF-8 become U+FFFD."""
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = byte_bpe.load(tokenizer)
-        for batch in batches:
-            yield pd.Series([bpe.decode(np.frombuffer(b, np.uint32)) for b in batch], dtype=object)
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from decoded_pieces(batches, byte_bpe.load(tokenizer))
 
     return decode(ids)
 

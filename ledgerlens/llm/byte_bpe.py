@@ -75,15 +75,19 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return split.offsets.to_numpy() - split.offsets[0].as_py(), coded.indices.to_numpy(), coded.dictionary.cast(pa.string())
 
 
+def slices(rows: pa.RecordBatch | pa.Array, lengths: pa.Array, size: int) -> Iterator[pa.RecordBatch | pa.Array]:
+    """Consecutive rows whose lengths add up to ``size`` at most, or one longer row."""
+    ends, start = np.cumsum(lengths.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)), 0
+    while start < len(ends):
+        end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, "right")))
+        yield rows.slice(start, end - start)
+        start = end
+
+
 def pieces_of(batches: Iterable[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Record batches of about ``size`` characters at most in the second column, or of one longer text."""
     for batch in batches:
-        lengths = np.cumsum(pc.utf8_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
-        start = 0
-        while start < batch.num_rows:
-            end = max(start + 1, int(np.searchsorted(lengths, (lengths[start - 1] if start else 0) + size, "right")))
-            yield batch.slice(start, end - start)
-            start = end
+        yield from slices(batch, pc.utf8_length(batch.column(1)), size)
 
 
 class ByteBpe:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,29 @@ def test_documents_are_encoded_and_decoded(spark, vocabulary):
             assert seen[i] == (ids, bpe.tokenizer(True).decode(ids, skip_special_tokens=False))
 
 
+def test_memory_of_a_large_batch_is_bounded(vocabulary, tmp_path):
+    r = random.Random(7)
+    texts = [" ".join(f"w{r.randrange(50_000)}" for _ in range(150)) for _ in range(10_000)]
+    (tmp_path / "lexicon").write_bytes(bpe_lexicon.compile_lexicon([(b" w1", [1])]) + b"\n")
+    lexicon, bpe = bpe_lexicon.Lexicon(str(tmp_path / "lexicon")), byte_bpe.load(vocabulary)
+    bpe.ids(pa.array(["load", " all"]))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["id", "text"])
+
+    def peak(pieces):
+        """MB that Python and numpy hold at most while the pieces are made, none of which is kept."""
+        tracemalloc.start()
+        for _ in pieces:
+            pass
+        most = tracemalloc.get_traced_memory()[1] / 1e6
+        tracemalloc.stop()
+        return most
+
+    assert peak(bpe_lexicon.encoded_pieces(iter([batch]), lexicon, bpe)) < 30
+    ids = pa.array([np.array(bpe.tokenizer(True).encode(t).ids, np.uint32).tobytes() for t in texts], pa.binary())
+    assert peak(bpe_lexicon.decoded_pieces(iter([ids]), bpe)) < 6
+    assert pa.chunked_array(bpe_lexicon.decoded_pieces(iter([ids]), bpe)).to_pylist() == texts
+
+
 def test_frequent_words_are_bounded_by_their_share(spark):
     docs = spark.createDataFrame([("a b " * 50 + "rare",), (None,), ("",)], "text string")
     got = {r["word"]: r["n"] for r in bpe_lexicon.frequent_words(docs, share=0.1).collect()}
