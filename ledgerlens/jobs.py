write_chart_data: charts and outlook start from one written table of invoice facts

Symptom: write_chart_data removed copies from the invoices and joined them to clients and projects eight times, once for nearly every chart, and scored the clients twice.
Evidence: On a 0.10 GB ledger it read 29.6 million rows, shuffled 756 MB and took 983 CPU seconds a GB; the invoice file holds 2.16 million rows.
Fix: The invoice facts are written once and every chart reads them; month and quarter totals, client profiles and scored clients, which are looked at several times, are written as small tables. trend_insights also reads its quarter totals and client profiles from such tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2040 -> 1164 s, shuffle 5.69 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.18 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 379 -> 377 MB; at 6 GB of input CPU 8409 -> 3562 s, shuffle 43.83 -> 17.55 GB, spill 0.00 -> 0.00 GB, read 17.65 -> 10.67 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 721 -> 604 MB; with hot keys, at 1 GB of input CPU 2098 -> 1086 s, shuffle 5.64 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.13 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 379 -> 377 MB.

@@ -4,7 +4,8 @@ The folder holds ``client_accounts``, ``projects``, ``invoices``,
 ``unbilled_work`` and ``invoice_changes`` as ``{name}.parquet``. Ages and day
 counts are measured to the extract date of the ledger (``EXTRACT_DATE``).
 Jobs that write (snapshots, reports, streams) write under a new folder inside
-the session's shared folder (``spark.checkpoint.dir``).
+the session's shared folder (``spark.checkpoint.dir``). Where a job takes ``f``,
+it reads these invoice facts, already written, instead of the ledger's invoices.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def _written(spark: SparkSession, df: DataFrame, kind: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _written_figures(spark: SparkSession, d: str) -> DataFrame:
+def _written_figures(spark: SparkSession, d: str, f: DataFrame | None = None) -> DataFrame:
     """The per-client payment figures written once, for the jobs that grade clients.
 
     Grading attaches a one-row total (paid rows, worst client mean) computed
@@ -63,17 +64,17 @@ def _written_figures(spark: SparkSession, d: str) -> DataFrame:
     one row per client keeps the copy removal and joins of the invoices to a
     single pass.
     """
-    return _written(spark, risk.client_figures(_facts(spark, d)), "client_figures")
+    return _written(spark, risk.client_figures(_facts(spark, d) if f is None else f), "client_figures")
 
 
-def _written_periods(spark: SparkSession, d: str, grain: str) -> DataFrame:
-    """Invoice totals per month or quarter written once, for the forecasts.
+def _written_periods(spark: SparkSession, d: str, grain: str, f: DataFrame | None = None) -> DataFrame:
+    """Invoice totals per month or quarter written once, for the forecasts and moving averages.
 
     A forecast reads the period series three times (fit, history rows and
     the one-row fit attached to them); the written series has one row per
     period, so the invoices are deduplicated and joined in one pass.
     """
-    return _written(spark, trends.period_totals(_facts(spark, d), grain), f"{grain}_totals")
+    return _written(spark, trends.period_totals(_facts(spark, d) if f is None else f, grain), f"{grain}_totals")
 
 
 def _rollup(spark: SparkSession, d: str) -> DataFrame:
@@ -247,16 +248,16 @@ def dso(spark: SparkSession, d: str) -> DataFrame:
     return receivables.dso(_facts(spark, d), P)
 
 
-def dso_trend(spark: SparkSession, d: str) -> DataFrame:
-    return receivables.dso_trend(_facts(spark, d), P)
+def dso_trend(spark: SparkSession, d: str, f: DataFrame | None = None) -> DataFrame:
+    return receivables.dso_trend(_facts(spark, d) if f is None else f, P)
 
 
 def aging_buckets(spark: SparkSession, d: str) -> DataFrame:
     return receivables.aging_buckets(_facts(spark, d), P)
 
 
-def aging_summary(spark: SparkSession, d: str) -> DataFrame:
-    return receivables.aging_summary(_facts(spark, d), P)
+def aging_summary(spark: SparkSession, d: str, f: DataFrame | None = None) -> DataFrame:
+    return receivables.aging_summary(_facts(spark, d) if f is None else f, P)
 
 
 def toxic_debt(spark: SparkSession, d: str) -> DataFrame:
@@ -414,8 +415,8 @@ def risk_grades_by_region(spark: SparkSession, d: str) -> DataFrame:
 
 # Trends, forecasts and cohorts -----------------------------------------------
 
-def moving_average_monthly(spark: SparkSession, d: str) -> DataFrame:
-    return trends.moving_average(_facts(spark, d), "month", policy=P)
+def moving_average_monthly(spark: SparkSession, d: str, totals: DataFrame | None = None) -> DataFrame:
+    return trends.moving_average(_facts(spark, d) if totals is None else None, "month", policy=P, totals=totals)
 
 
 def moving_average_quarterly(spark: SparkSession, d: str) -> DataFrame:
@@ -426,8 +427,8 @@ def forecast_quarterly(spark: SparkSession, d: str) -> DataFrame:
     return trends.forecast(None, "quarter", policy=P, totals=_written_periods(spark, d, "quarter"))
 
 
-def forecast_monthly(spark: SparkSession, d: str) -> DataFrame:
-    return trends.forecast(None, "month", policy=P, totals=_written_periods(spark, d, "month"))
+def forecast_monthly(spark: SparkSession, d: str, totals: DataFrame | None = None) -> DataFrame:
+    return trends.forecast(None, "month", policy=P, totals=_written_periods(spark, d, "month") if totals is None else totals)
 
 
 def forecast_monthly_by_sector(spark: SparkSession, d: str) -> DataFrame:
@@ -479,14 +480,15 @@ def cohort_summary(spark: SparkSession, d: str) -> DataFrame:
     return trends.cohort_summary(trends.client_cohorts(_written_facts(spark, d), P))
 
 
-def at_risk_clients(spark: SparkSession, d: str) -> DataFrame:
-    return trends.at_risk_clients(_facts(spark, d), P)
+def at_risk_clients(spark: SparkSession, d: str, f: DataFrame | None = None) -> DataFrame:
+    return trends.at_risk_clients(_facts(spark, d) if f is None else f, P)
 
 
-def _outlook_parts(f: DataFrame):
-    direction = trends.trend_direction(trends.moving_average(f, "quarter", policy=P))
-    at_risk = trends.at_risk_clients(f, P)
-    cohorts = trends.cohort_summary(trends.client_cohorts(f, P))
+def _outlook_parts(f: DataFrame, quarters: DataFrame | None = None, profiles: DataFrame | None = None,
+                   at_risk: DataFrame | None = None):
+    direction = trends.trend_direction(trends.moving_average(f, "quarter", policy=P, totals=quarters))
+    at_risk = trends.at_risk_clients(f, P) if at_risk is None else at_risk
+    cohorts = trends.cohort_summary(trends.client_cohorts(f, P, profiles=profiles))
     return direction, at_risk, cohorts
 
 
@@ -495,11 +497,17 @@ def recommendations(spark: SparkSession, d: str) -> DataFrame:
     return trends.recommendations(direction, at_risk, cohorts)
 
 
-def trend_insights(spark: SparkSession, d: str) -> DataFrame:
-    f = _written_facts(spark, d)
-    direction, at_risk, cohorts = _outlook_parts(f)
+def trend_insights(spark: SparkSession, d: str, f: DataFrame | None = None, at_risk: DataFrame | None = None) -> DataFrame:
+    """The one-row outlook; ``at_risk``, the scored clients already written, spares scoring them again.
+
+    The quarter totals and client profiles, which the outlook looks at several times, are written once.
+    """
+    f = _written_facts(spark, d) if f is None else f
+    quarters = _written_periods(spark, d, "quarter", f)
+    profiles = _written(spark, trends.client_profiles(f), "client_profiles")
+    direction, at_risk, cohorts = _outlook_parts(f, quarters, profiles, at_risk)
     advice = trends.recommendations(direction, at_risk, cohorts)
-    return reports.trend_insights(direction, trends.forecast(f, "quarter", policy=P), at_risk, cohorts, advice)
+    return reports.trend_insights(direction, trends.forecast(None, "quarter", policy=P, totals=quarters), at_risk, cohorts, advice)
 
 
 # Billing ---------------------------------------------------------------------
@@ -576,8 +584,8 @@ def wip_leaders(spark: SparkSession, d: str) -> DataFrame:
     return reports.wip_leaders(wip.wip_by_project(_written_rollup(spark, d), P))
 
 
-def grade_shares(spark: SparkSession, d: str) -> DataFrame:
-    return reports.grade_shares(risk.grade_distribution(risk.client_grading(None, P, _written_figures(spark, d)), P))
+def grade_shares(spark: SparkSession, d: str, f: DataFrame | None = None) -> DataFrame:
+    return reports.grade_shares(risk.grade_distribution(risk.client_grading(None, P, _written_figures(spark, d, f)), P))
 
 
 def forecast_series(spark: SparkSession, d: str) -> DataFrame:
@@ -592,16 +600,23 @@ def dashboard_summary(spark: SparkSession, d: str) -> DataFrame:
 
 
 def write_chart_data(spark: SparkSession, d: str) -> DataFrame:
-    """Write the data of each chart, and the outlook, as datasets with one stamp; returns all charts' rows."""
-    monthly = _written(spark, forecast_monthly(spark, d), "monthly_forecast")
-    at_risk = at_risk_clients(spark, d).orderBy(F.col("probability").desc(), "client_name").limit(10)
+    """Write the data of each chart, and the outlook, as datasets with one stamp; returns all charts' rows.
+
+    All of them start from the invoice facts, which are written once; so are the month totals and the scored
+    clients, which two of them share.
+    """
+    f = _written_facts(spark, d)
+    months = _written_periods(spark, d, "month", f)
+    monthly = _written(spark, forecast_monthly(spark, d, months), "monthly_forecast")
+    scored = _written(spark, at_risk_clients(spark, d, f), "at_risk_clients")
+    at_risk = scored.orderBy(F.col("probability").desc(), "client_name").limit(10)
     series = reports.chart_series
     charts = {
-        "aging_chart": series(aging_summary(spark, d), "aging_chart", "aging_bucket", {"Amount": "total_amount"}, F.col("bucket_order")),
-        "dso_trend": series(dso_trend(spark, d), "dso_trend", "period", {"DSO": "dso"}, F.col("period")),
+        "aging_chart": series(aging_summary(spark, d, f), "aging_chart", "aging_bucket", {"Amount": "total_amount"}, F.col("bucket_order")),
+        "dso_trend": series(dso_trend(spark, d, f), "dso_trend", "period", {"DSO": "dso"}, F.col("period")),
         "wip_leakage": series(wip_leaders(spark, d), "wip_leakage", "project_name", {"Unbilled": "unbilled_value"}, F.col("position")),
-        "risk_grades": series(grade_shares(spark, d), "risk_grades", "grade", {"Clients": "client_count"}, F.col("grade_order")),
-        "trend_analysis": series(moving_average_monthly(spark, d), "trend_analysis", "period",
+        "risk_grades": series(grade_shares(spark, d, f), "risk_grades", "grade", {"Clients": "client_count"}, F.col("grade_order")),
+        "trend_analysis": series(moving_average_monthly(spark, d, months), "trend_analysis", "period",
                                  {"Value": "total_amount", "Average": "moving_avg"}, F.col("period")),
         "forecast_bars": reports.forecast_chart(monthly, "forecast_bars", anchored=False),
         "forecast_line": reports.forecast_chart(monthly, "forecast_line", anchored=True),
@@ -609,7 +624,7 @@ def write_chart_data(spark: SparkSession, d: str) -> DataFrame:
                                        {"Risk": "risk"}, F.struct(-F.col("risk"), "client_name")),
     }
     out, stamp = fresh_dir(spark, "charts"), _stamp()
-    for name, df in {**charts, "outlook": trend_insights(spark, d)}.items():
+    for name, df in {**charts, "outlook": trend_insights(spark, d, f, scored)}.items():
         sinks.write_counted(df, os.path.join(out, sinks.stamped(name, stamp)))
     schema = charts["aging_chart"].schema
     return spark.read.schema(schema).parquet(*[os.path.join(out, sinks.stamped(name, stamp)) for name in charts])

@@ -34,19 +34,22 @@ def period_totals(facts: DataFrame, grain: str, by: list[str] | None = None) ->
                  F.count("*").alias("invoice_count")))
 
 
-def moving_average(facts: DataFrame, grain: str = "month", window: int | None = None,
-                   policy: Policy = DEFAULT_POLICY, by: list[str] | None = None) -> DataFrame:
+def moving_average(facts: DataFrame | None, grain: str = "month", window: int | None = None,
+                   policy: Policy = DEFAULT_POLICY, by: list[str] | None = None,
+                   totals: DataFrame | None = None) -> DataFrame:
     """Per period: total, invoice count, trailing mean over ``window`` present periods, and trend.
 
     The mean is over this and the previous ``window - 1`` periods (fewer at
     the start), computed as an exact decimal sum divided by the row count, so
     equal means compare equal. ``trend`` is Up, Down, or Flat (equal or first).
+    ``totals``, the output of :func:`period_totals` for the same grain already
+    computed (for instance written once), replaces ``facts``.
     """
     by = by or []
     n = policy.moving_window if window is None else window
     if n < 1:
         raise ValueError("window must be at least 1")
-    totals = period_totals(facts, grain, by)
+    totals = period_totals(facts, grain, by) if totals is None else totals
     w = Window.partitionBy(*by).orderBy("period")
     frame = w.rowsBetween(1 - n, 0)
     avg = (F.sum("total_amount").over(frame).cast("double") / F.count("total_amount").over(frame))
@@ -122,14 +125,17 @@ def client_profiles(facts: DataFrame) -> DataFrame:
                  F.avg("days_overdue").alias("avg_days_overdue")))
 
 
-def client_cohorts(facts: DataFrame, policy: Policy = DEFAULT_POLICY, approximate: bool = False) -> DataFrame:
+def client_cohorts(facts: DataFrame | None, policy: Policy = DEFAULT_POLICY, approximate: bool = False,
+                   profiles: DataFrame | None = None) -> DataFrame:
     """Place each client in a value-and-behaviour cohort, ``'{size} - {behaviour}'``.
 
     Size is High Value at or above the median client total (interpolated, so
     an even count averages the middle two), else Low Value; behaviour comes
     from the mean payment variance. ``approximate`` uses a sketch median.
+    ``profiles``, the output of :func:`client_profiles` already computed (for
+    instance written once), replaces ``facts``.
     """
-    profiles = client_profiles(facts)
+    profiles = client_profiles(facts) if profiles is None else profiles
     quantile = approx_quantile if approximate else exact_quantile
     median = quantile(profiles, "total_value", 0.5, policy.quantile_accuracy)
     size = F.when(F.col("total_value").cast("double") >= F.col("quantile"), F.lit("High Value")).otherwise(F.lit("Low Value"))

@@ -108,3 +108,38 @@ def test_chart_data_follows_its_queries(spark, data_dir):
     assert len(rows["forecast_line", "Lower"]) == len(rows["forecast_bars", "Lower"]) + 1
     risk = rows["predictive_dashboard", "Risk"]
     assert risk == sorted(risk, key=lambda r: (-r[2], r[1])) and len(risk) <= 10
+
+
+def test_charts_and_outlook_share_one_table_of_invoice_facts(spark, tmp_path, monkeypatch):
+    """Repeated invoices, clients without a name and invoices without status or payment count as in the charts' own queries."""
+    clients = [dict(client_id=i, client_name=None if i == 3 else f"Client {i}", payment_terms=30 * (i > 1)) for i in range(1, 6)]
+    invoices = [dict(invoice_id=i, invoice_number=f"I{i}", client_id=i % 5 + 1, project_id=1, invoice_amount=money(100 + i),
+                     invoice_date=date(2025, i % 9 + 1, 3), due_date=date(2025, i % 9 + 2, 3), status=(None, " paid", "Overdue")[i % 3],
+                     paid_date=date(2025, i % 9 + 3, i % 28 + 1) if i % 3 == 1 else None) for i in range(40)]
+    work = [dict(work_id=1, project_id=1, estimated_value=money(5), log_date=date(2025, 1, 1))]
+    ledger = make_ledger(spark, clients, [dict(project_id=1, project_name="P", client_id=1)], invoices + invoices[:7], work)
+    path = str(tmp_path / "ledger")
+    for name, df in ledger.tables().items():
+        df.write.parquet(f"{path}/{name}.parquet")
+
+    built, build, new_dir = [], jobs.facts.invoice_facts, jobs.fresh_dir
+    with monkeypatch.context() as m:
+        m.setattr(jobs.facts, "invoice_facts", lambda *a: built.append(a) or build(*a))
+        m.setattr(jobs, "fresh_dir", lambda s, kind: str(tmp_path / kind) if kind == "charts" else new_dir(s, kind))
+        rows = defaultdict(dict)
+        for r in jobs.write_chart_data(spark, path).collect():
+            rows[r["chart"], r["series"]][r["label"]] = r["value"]
+    assert len(built) == 1
+
+    def column(df, label, value):
+        return {r[label]: float(r[value]) for r in df.collect()}
+
+    assert rows["aging_chart", "Amount"] == column(jobs.aging_summary(spark, path), "aging_bucket", "total_amount")
+    assert rows["dso_trend", "DSO"] == column(jobs.dso_trend(spark, path), "period", "dso")
+    assert rows["risk_grades", "Clients"] == column(jobs.grade_shares(spark, path), "grade", "client_count")
+    assert rows["trend_analysis", "Average"] == column(jobs.moving_average_monthly(spark, path), "period", "moving_avg")
+    assert rows["forecast_bars", "Historical"] == column(jobs.forecast_monthly(spark, path).filter("type = 'Historical'"), "period", "value")
+    risk = column(jobs.at_risk_clients(spark, path), "client_name", "probability")
+    assert rows["predictive_dashboard", "Risk"] == pytest.approx({name: 100 * p for name, p in risk.items()})
+    (outlook,) = spark.read.parquet(str(tmp_path / "charts" / "outlook_*")).collect()
+    assert outlook == jobs.trend_insights(spark, path).first()
