@@ -24,6 +24,14 @@ def test_title_case_follows_runs_of_letters(spark):
     assert _one(spark, tidy_title, None) is None
 
 
+def test_tidy_text_is_kept_and_only_other_text_is_cut_up(spark):
+    texts = ["Paid", "Acme Corp", "A B", "Acme  corp", "Acme Corp ", "Paid\n", "PaId", "Acme Élan", "Acme\tcorp", "Acme 7th", " ", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", tidy_title(F.col("t")).alias("tidy"))
+    assert {r["t"]: r["tidy"] for r in df.collect()} == {t: t and t.strip().title() for t in texts}
+    plan = df._jdf.queryExecution().analyzed().toString()
+    assert 0 < plan.find("RLIKE") < plan.find("split(")
+
+
 def test_strip_removes_unicode_white_space(spark):
     assert _one(spark, strip_ws, " \t name \n ") == "name"
 
