@@ -32,6 +32,11 @@ def test_tidy_text_is_kept_and_only_other_text_is_cut_up(spark):
     assert 0 < plan.find("RLIKE") < plan.find("split(")
 
 
+def test_tidy_title_takes_texts_of_many_words(spark):
+    text = "Word " * 50_000 + "End"
+    assert _one(spark, tidy_title, text) == text
+
+
 def test_strip_removes_unicode_white_space(spark):
     assert _one(spark, strip_ws, " \t name \n ") == "name"
 
